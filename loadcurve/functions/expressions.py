@@ -29,34 +29,65 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def period_date(period: Column | str) -> Column:
-    """The calendar date of a period text, NULL when it is not a real date."""
-    return F.try_to_date(F.substring(_col(period), 1, 10), "yyyy-MM-dd")
+def _part(p: Column, start: int, length: int) -> Column:
+    return F.substring(p, start, length).try_cast("int")
 
 
 def valid_period(period: Column | str) -> Column:
     """True when the text is exactly ``yyyy-MM-ddTHH`` naming a real hour.
 
     NULL, a one-digit month, a space instead of 'T', a trailing 'Z', day 30 of
-    February or hour 24 are all invalid.  Never NULL.
+    February or hour 24 are all invalid.  Never NULL.  The calendar check is
+    integer arithmetic on the parts, so no date parser runs per row.
     """
     p = _col(period)
     shape = F.coalesce(F.regexp_like(p, F.lit(PERIOD_PATTERN)), F.lit(False))
-    hour_ok = F.substring(p, 12, 2).cast("int") <= 23
-    return shape & period_date(p).isNotNull() & F.coalesce(hour_ok, F.lit(False))
+    year, month, day, hour = _part(p, 1, 4), _part(p, 6, 2), _part(p, 9, 2), _part(p, 12, 2)
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    month_days = (F.when(month == 2, F.when(leap, 29).otherwise(28))
+                  .when(month.isin(4, 6, 9, 11), 30)
+                  .otherwise(31))
+    calendar = ((month >= 1) & (month <= 12) & (day >= 1) & (day <= month_days)
+                & (hour <= 23) & (year >= 1))
+    return shape & F.coalesce(calendar, F.lit(False))
+
+
+def _idiv(a: Column, b: int) -> Column:
+    return F.floor(a / F.lit(b)).cast("long")
+
+
+def _epoch_day(year: Column, month: Column, day: Column) -> Column:
+    """Days since 1970-01-01 of a proleptic Gregorian date, by integer
+    arithmetic (the days-from-civil rule), so no date value is built."""
+    y = year - F.when(month <= 2, 1).otherwise(0)
+    era = _idiv(y, 400)
+    yoe = y - era * 400
+    mp = F.when(month > 2, month - 3).otherwise(month + 9)
+    doy = _idiv(mp * 153 + 2, 5) + day - 1
+    doe = yoe * 365 + _idiv(yoe, 4) - _idiv(yoe, 100) + doy
+    return era * 146097 + doe - 719468
+
+
+def period_hour_unchecked(period: Column | str) -> Column:
+    """The period as a UTC instant, for text already known to be valid."""
+    p = _col(period)
+    days = _epoch_day(_part(p, 1, 4), _part(p, 6, 2), _part(p, 9, 2))
+    return F.timestamp_seconds(days * SECONDS_PER_DAY + _part(p, 12, 2) * SECONDS_PER_HOUR)
 
 
 def period_hour(period: Column | str) -> Column:
     """The period as a UTC instant; NULL unless ``valid_period``."""
-    p = _col(period)
-    seconds = (F.unix_date(period_date(p)).cast("long") * SECONDS_PER_DAY
-               + F.substring(p, 12, 2).cast("long") * SECONDS_PER_HOUR)
-    return F.when(valid_period(p), F.timestamp_seconds(seconds))
+    return F.when(valid_period(period), period_hour_unchecked(period))
+
+
+# Characters trimmed around a reading: space, tab, newline, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\x0b"
 
 
 def strip_space(text: Column | str) -> Column:
     """Remove leading and trailing white space, carriage returns included."""
-    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    return F.btrim(_col(text), F.lit(WHITE_SPACE))
 
 
 def parse_number(text: Column | str) -> Column:
@@ -67,8 +98,8 @@ def parse_number(text: Column | str) -> Column:
     not-a-number; Spark orders it above every other double.
     """
     t = strip_space(text)
-    return (F.when(t == F.lit(NAN_TEXT), F.lit(float("nan")))
-            .when(F.regexp_like(t, F.lit(NUMBER_PATTERN)), t.cast("double")))
+    return (F.when(F.regexp_like(t, F.lit(NUMBER_PATTERN)), t.cast("double"))
+            .when(t == F.lit(NAN_TEXT), F.lit(float("nan"))))
 
 
 def epoch_seconds(ts: Column | str) -> Column:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcurve.functions.expressions import parse_number, period_hour, valid_period
+from loadcurve.functions.expressions import parse_number, period_hour_unchecked, valid_period
+from loadcurve.session import materialize
 
 DEMAND_SERIES = "D"
 
@@ -60,22 +61,23 @@ def typed_readings(bronze: DataFrame, series: str = DEMAND_SERIES) -> DataFrame:
             .where(F.col("respondent").isNotNull() & valid_period("period"))
             .select(F.col("respondent").alias("region_code"),
                     F.col("respondent_name").alias("region_name"),
-                    period_hour("period").alias("hour_utc"),
+                    period_hour_unchecked("period").alias("hour_utc"),
                     parse_number("value").alias("demand_mwh"),
                     F.col("value").alias("demand_raw"),
                     F.col("value_units").alias("units"),
                     "_source_file", "_ingested_at"))
 
 
-def delivery_order(prefix: str = "") -> Column:
-    """The order in which one delivery of an hour beats another.
+# The order in which one delivery of an hour beats another: latest load time
+# first, then the greatest source path, raw value text and region name.
+# Strings compare by code point and NULL is lowest; the units text settles any
+# remaining tie so the choice is deterministic.
+DELIVERY_ORDER = ("_ingested_at", "_source_file", "demand_raw", "region_name", "units")
 
-    Latest load time first, then the greatest source path, raw value text and
-    region name; strings compare by code point and NULL is lowest.  The units
-    text settles any remaining tie so the choice is deterministic.
-    """
-    return F.struct(*(F.col(prefix + c) for c in
-                      ("_ingested_at", "_source_file", "demand_raw", "region_name", "units")))
+
+def delivery_order(prefix: str = "") -> Column:
+    """Struct column whose ordering is the delivery order."""
+    return F.struct(*(F.col(prefix + c).alias(c) for c in DELIVERY_ORDER))
 
 
 def dedupe_latest(typed: DataFrame, key: str = "region_code", time: str = "hour_utc") -> DataFrame:
@@ -86,9 +88,8 @@ def dedupe_latest(typed: DataFrame, key: str = "region_code", time: str = "hour_
     hour delivered many times never gathers in one task.
     """
     carried = [c for c in typed.columns if c not in (key, time)]
-    order_fields = ("_ingested_at", "_source_file", "demand_raw", "region_name", "units")
-    rest = [c for c in carried if c not in order_fields]
-    winner = F.max(F.struct(*(F.col(c) for c in (*order_fields, *rest)))).alias("_w")
+    rest = [c for c in carried if c not in DELIVERY_ORDER]
+    winner = F.max(F.struct(*(F.col(c) for c in (*DELIVERY_ORDER, *rest)))).alias("_w")
     out = typed.groupBy(key, time).agg(winner)
     return out.select(key, time, *(F.col(f"_w.{c}").alias(c) for c in carried)).select(*typed.columns)
 
@@ -162,8 +163,13 @@ def flag_quality(deduped: DataFrame, medians: DataFrame, spike: float = SPIKE_FA
 
 def build_silver(bronze: DataFrame, series: str = DEMAND_SERIES, spike: float = SPIKE_FACTOR,
                  drop: float = DROP_FACTOR, exact_median: bool = True) -> DataFrame:
-    """Typed, deduplicated, flagged readings: one row per region and hour."""
-    deduped = dedupe_latest(typed_readings(bronze, series))
+    """Typed, deduplicated, flagged readings: one row per region and hour.
+
+    The deduplicated readings feed the median passes and the flagged output,
+    so they are checkpointed once instead of being recomputed from bronze by
+    each consumer.
+    """
+    deduped = materialize(dedupe_latest(typed_readings(bronze, series)))
     medians = positive_median(deduped, exact=exact_median)
     return flag_quality(deduped, medians, spike, drop)
 

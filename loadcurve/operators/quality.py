@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loadcurve.functions.expressions import (
     SECONDS_PER_HOUR,
     epoch_seconds,
-    period_hour,
+    period_hour_unchecked,
     round_half_up,
     valid_period,
     whole_hours_between,
@@ -35,7 +35,7 @@ def _placed_rows(bronze: DataFrame, series: str = DEMAND_SERIES) -> DataFrame:
     """Series rows with a region code and a valid period, hour attached."""
     return (series_rows(bronze, series)
             .where(F.col("respondent").isNotNull() & valid_period("period"))
-            .withColumn("_hour", period_hour("period")))
+            .withColumn("_hour", period_hour_unchecked("period")))
 
 
 def hourly_coverage(silver: DataFrame) -> DataFrame:

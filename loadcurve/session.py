@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the jobs at any scale: adaptive execution re-plans joins
 # and partition counts at run time, splits skewed join partitions (one series,
@@ -43,19 +43,37 @@ def pin_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
+    """The shared checkpoint folder of the cluster.
 
-    When the setting is absent, as in a local test session, a fresh folder
-    under the system temporary directory is created and recorded in the
-    session so later calls reuse it.
+    Taken from the context's checkpoint directory or ``spark.checkpoint.dir``.
+    Only a local session without the setting, as in tests, gets a fresh
+    folder of its own; a cluster session without it is an error, because a
+    machine-local folder would not survive the loss of an executor.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    path = tempfile.mkdtemp(prefix="loadcurve-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+        "spark.checkpoint.dir", None)
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        configured = tempfile.mkdtemp(prefix="loadcurve-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder now and read it back.
+
+    Used where several branches of a plan read the same expensive input:
+    the input is computed once, and its lineage is cut, so a lost executor
+    re-reads the written copy instead of recomputing from the source.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -20,7 +20,11 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions.expressions import utc_day
 from loadcurve.operators import audit, clean, fetch, forecast, growth, quality, rollup
+from loadcurve.plans import incremental, layers
+from loadcurve.session import scratch_path
 from loadcurve.sources import landing
+from loadcurve.streaming import daily as daily_stream
+from loadcurve.streaming import latest as latest_stream
 
 BRONZE_TABLE = "grid_readings"
 LINES_TABLE = "landing_lines"
@@ -322,3 +326,71 @@ def short_fetch_pages(spark, tables_dir):
 
 def fetch_retry_summary(spark, tables_dir):
     return fetch.fetch_retry_summary(load(spark, tables_dir, PAGES_TABLE))
+
+
+# Whole job, incremental merge and streams.  Each run writes under a new
+# folder of the cluster's checkpoint location.
+
+def _database(spark, name: str) -> tuple[str, str]:
+    location = scratch_path(spark, name)
+    return f"{name}_{location.rsplit('-', 1)[-1]}", location
+
+
+def refresh_all_layers(spark, tables_dir):
+    """Landed lines to forecast scores, all seven tables, clock values fixed
+    from the fetch manifests."""
+    ingested_at = fetch_day_after(load(spark, tables_dir, MANIFEST_TABLE))
+    database, location = _database(spark, "loadcurve_refresh")
+    return layers.run_layers(spark, database, run_tag="refresh", location=location,
+                             lines=load(spark, tables_dir, LINES_TABLE),
+                             ingested_at=ingested_at, as_of=ingested_at.date())
+
+
+def resume_from_bronze(spark, tables_dir):
+    """Silver onward from the stored bronze layer.  The run is cut after the
+    daily table and resumed at the first layer it had not written."""
+    b = bronze(spark, tables_dir)
+    as_of = latest_load_date(b)
+    database, location = _database(spark, "loadcurve_resume")
+    layers.run_layers(spark, database, run_tag="resume", location=location, bronze=b, as_of=as_of,
+            start="silver", stop_after="daily")
+    return layers.run_layers(spark, database, run_tag="resume", location=location, bronze=b,
+                             as_of=as_of, start="auto")
+
+
+def upsert_silver_hours(spark, tables_dir):
+    """Silver built from the first load, then merged one load at a time."""
+    b = bronze(spark, tables_dir)
+    loads = [r[0] for r in b.select("_ingested_at").distinct().orderBy("_ingested_at").collect()]
+    path = scratch_path(spark, "silver_upsert")
+    if not loads:
+        return clean.build_silver(b)
+    incremental.initial_silver(spark, b.where(F.col("_ingested_at") <= F.lit(loads[0])), path)
+    for loaded_at in loads[1:]:
+        incremental.merge_batch(spark, path, b.where(F.col("_ingested_at") == F.lit(loaded_at)))
+    return incremental.read_silver(spark, path)
+
+
+def _bronze_stream(spark, tables_dir):
+    schema = bronze(spark, tables_dir).schema
+    return (spark.readStream.schema(schema)
+            .option("pathGlobFilter", f"{BRONZE_TABLE}.parquet")
+            .parquet(tables_dir))
+
+
+def stream_latest_readings(spark, tables_dir):
+    """Bronze read as a stream into the keyed latest-readings table."""
+    root = scratch_path(spark, "latest_readings")
+    query = latest_stream.start_latest_readings(_bronze_stream(spark, tables_dir),
+                                                f"{root}/table", f"{root}/checkpoint")
+    query.awaitTermination()
+    return latest_stream.current_readings(spark, f"{root}/table")
+
+
+def stream_daily_rollup(spark, tables_dir):
+    """Bronze read as a stream, keeping the daily table current."""
+    root = scratch_path(spark, "daily_rollup")
+    query = daily_stream.start_daily_rollup(_bronze_stream(spark, tables_dir),
+                                            f"{root}/tables", f"{root}/checkpoint")
+    query.awaitTermination()
+    return daily_stream.current_daily(spark, f"{root}/tables")

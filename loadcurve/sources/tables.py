@@ -48,7 +48,7 @@ def replace_table(df: DataFrame, database: str, name: str, comment: str | None =
 
 
 def table_exists(spark: SparkSession, database: str, name: str) -> bool:
-    return spark.catalog.tableExists(name, database)
+    return spark.catalog.tableExists(f"{database}.{name}")
 
 
 def read_table(spark: SparkSession, database: str, name: str) -> DataFrame:

@@ -169,7 +169,7 @@ def build_silver(bronze: DataFrame, series: str = DEMAND_SERIES, spike: float =
     so they are checkpointed once instead of being recomputed from bronze by
     each consumer.
     """
-    deduped = materialize(dedupe_latest(typed_readings(bronze, series)))
+    deduped = materialize(dedupe_latest(typed_readings(bronze, series)), "silver_deduped")
     medians = positive_median(deduped, exact=exact_median)
     return flag_quality(deduped, medians, spike, drop)
 

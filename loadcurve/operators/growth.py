@@ -180,3 +180,22 @@ def incomplete_months(closed: DataFrame, min_completeness: float = 0.9) -> DataF
             .select("region_code", "month_utc", hours.alias("hours_ok"),
                     completeness.alias("completeness"))
             .where(F.col("completeness") < F.lit(min_completeness)))
+
+
+def annual_load_growth(closed: DataFrame) -> DataFrame:
+    """Hour-weighted average load per region and calendar year over closed
+    months, with the change from the region's previous year in percent.
+
+    Shows whether growth is recent or steady.  Names are summed per code; the
+    window runs over one row per region and year.
+    """
+    yearly = (closed.groupBy("region_code", F.year("month_utc").alias("year"))
+              .agg(F.sum("energy_mwh").alias("_energy"), F.sum("hours_ok").alias("hours_ok"),
+                   F.countDistinct("month_utc").alias("months")))
+    load = F.try_divide(F.col("_energy"), F.col("hours_ok"))
+    prev = F.lag(load).over(Window.partitionBy("region_code").orderBy("year"))
+    prev_year = F.lag("year").over(Window.partitionBy("region_code").orderBy("year"))
+    change = F.when(prev_year == F.col("year") - 1,
+                    round_half_up(F.lit(100.0) * (F.try_divide(load, prev) - 1), 2))
+    return yearly.select("region_code", "year", "months", "hours_ok",
+                         load.alias("avg_load_mw"), change.alias("change_pct"))

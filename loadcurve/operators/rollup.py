@@ -44,3 +44,15 @@ def daily_trend(daily: DataFrame, region_codes: list[str] | None = None) -> Data
         F.col("region_code").isin(list(region_codes)))
     return (rows.select("region_code", "region_name", "day_utc", "avg_load_mw")
             .orderBy("region_code", "day_utc", "region_name"))
+
+
+def hour_of_day_profile(usable: DataFrame) -> DataFrame:
+    """Mean usable load per region and UTC hour of day, with the share of the
+    region's daily mean, to show when each region peaks."""
+    hour = (F.floor(F.unix_seconds("hour_utc") / 3600) % 24).cast("int")
+    prof = (usable.groupBy("region_code", hour.alias("hour_of_day"))
+            .agg(F.avg("demand_mwh").alias("avg_load_mw"), F.count(F.lit(1)).alias("hours")))
+    overall = usable.groupBy("region_code").agg(F.avg("demand_mwh").alias("_mean"))
+    return prof.join(overall, "region_code").select(
+        "region_code", "hour_of_day", "avg_load_mw", "hours",
+        round_half_up(F.col("avg_load_mw") / F.col("_mean"), 4).alias("relative_load"))

@@ -319,6 +319,26 @@ SELECT region_code, month_utc, hours_ok,
        {_round('hours_ok / (day(last_day(month_utc)) * 24)', 4)} AS completeness
 FROM j WHERE {_round('hours_ok / (day(last_day(month_utc)) * 24)', 4)} < 0.9"""
 
+ANNUAL_LOAD_GROWTH = f"""WITH {GOLD_CTES},
+y AS (SELECT region_code, year(month_utc) AS year, sum(energy_mwh) AS e,
+             sum(hours_ok)::BIGINT AS hours_ok, count(DISTINCT month_utc)::BIGINT AS months
+      FROM closed GROUP BY ALL),
+l AS (SELECT *, e / nullif(hours_ok, 0) AS avg_load_mw FROM y)
+SELECT region_code, CAST(year AS INTEGER) AS year, months, hours_ok, avg_load_mw,
+       CASE WHEN lag(year) OVER w = year - 1 THEN
+         {_round('100 * (avg_load_mw / nullif(lag(avg_load_mw) OVER w, 0) - 1)', 2)} END
+         AS change_pct
+FROM l WINDOW w AS (PARTITION BY region_code ORDER BY year)"""
+
+HOUR_OF_DAY_PROFILE = f"""WITH {GOLD_CTES},
+p AS (SELECT region_code, CAST(floor(epoch(hour_utc) / 3600) % 24 AS INTEGER) AS hour_of_day,
+             avg(demand_mwh) AS avg_load_mw, count(*)::BIGINT AS hours
+      FROM usable GROUP BY ALL),
+m AS (SELECT region_code, avg(demand_mwh) AS mean FROM usable GROUP BY 1)
+SELECT p.region_code, p.hour_of_day, p.avg_load_mw, p.hours,
+       {_round('p.avg_load_mw / m.mean', 4)} AS relative_load
+FROM p JOIN m USING (region_code)"""
+
 # Forecast back-test with 20 good hours per day and a 90-day window.
 FORECAST_CTES = f"""{GOLD_CTES},
 eligible AS (SELECT * FROM daily WHERE hours_ok >= 20),
@@ -511,6 +531,8 @@ REFERENCE_SQL = {
     "compare_to_total": COMPARE_TO_TOTAL,
     "growth_with_derived_years": GROWTH_WITH_DERIVED_YEARS,
     "incomplete_months": INCOMPLETE_MONTHS,
+    "annual_load_growth": ANNUAL_LOAD_GROWTH,
+    "hour_of_day_profile": HOUR_OF_DAY_PROFILE,
     "eligible_days": ELIGIBLE_DAYS,
     "history_summary": HISTORY_SUMMARY,
     "latest_days": LATEST_DAYS,

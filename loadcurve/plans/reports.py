@@ -226,6 +226,14 @@ def incomplete_months(spark, tables_dir):
     return growth.incomplete_months(_closed(spark, tables_dir))
 
 
+def annual_load_growth(spark, tables_dir):
+    return growth.annual_load_growth(_closed(spark, tables_dir))
+
+
+def hour_of_day_profile(spark, tables_dir):
+    return rollup.hour_of_day_profile(clean.usable_readings(silver(spark, tables_dir)))
+
+
 # Forecasts.
 
 def eligible_days(spark, tables_dir):

@@ -94,49 +94,69 @@ def dedupe_latest(typed: DataFrame, key: str = "region_code", time: str = "hour_
     return out.select(key, time, *(F.col(f"_w.{c}").alias(c) for c in carried)).select(*typed.columns)
 
 
+def _select_position(counted: DataFrame, key: str, value: str) -> DataFrame:
+    """From (key, value, _c, _pos) rows with distinct values per key, the
+    value whose running count first reaches ``_pos``.  The running sum is a
+    window over one row per distinct value of the key's bracket."""
+    order = Window.partitionBy(key).orderBy(F.col(value).asc())
+    running = counted.withColumn("_cum", F.sum("_c").over(order.rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)))
+    hit = (F.col("_cum") >= F.col("_pos")) & (F.col("_cum") - F.col("_c") < F.col("_pos"))
+    return running.where(hit).select(key, F.col(value).alias("median_mwh"))
+
+
 def positive_median(deduped: DataFrame, exact: bool = True, accuracy: int = 10000,
-                    key: str = "region_code", value: str = "demand_mwh") -> DataFrame:
+                    key: str = "region_code", value: str = "demand_mwh",
+                    margin: float | None = None) -> DataFrame:
     """Median of the values above 0 per key: the reference level for flags.
 
     With ``exact=False`` this is ``percentile_approx``, whose answer is an
     actual value within ``n / accuracy`` positions of the median.
 
     With ``exact=True`` it is the lower median, the value at ascending
-    position ceil(n / 2), found without sorting a whole key in one task: the
-    sketch first brackets the median between two values a few thousandths of
-    the key apart, a counting pass checks the bracket and the offset below
-    it, and only the values inside the bracket are ranked.  A key whose
-    bracket fails the check (the sketch is off its bound) is ranked whole.
-    Not-a-number counts as positive and above every number.
+    position ceil(n / 2), found without sorting a whole key in one task.  The
+    sketch brackets the median between two values a few ten-thousandths of
+    the key apart; one grouped pass then counts the values below the bracket
+    and each distinct value inside it (so heavy ties collapse to one row);
+    a running count over those few rows finds the median.  The grouped
+    counts are written once, as they feed both the check and the pick.  A
+    key whose bracket misses the median (the sketch is off its bound) is
+    counted by distinct value over all its values instead; that branch is
+    only planned when such a key exists.  ``margin`` is the bracket's
+    half-width in quantile terms (default twice the sketch's error).  Not-a-number counts as
+    positive and above every number.
     """
     positives = deduped.where(F.col(value) > 0).select(key, value)
     if not exact:
         return positives.groupBy(key).agg(
             F.percentile_approx(value, 0.5, accuracy).alias("median_mwh"))
-    margin = 2.0 / accuracy
+    margin = 2.0 / accuracy if margin is None else margin
     sketch = positives.groupBy(key).agg(
         F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("_q"))
     v = F.col(value)
     lo, hi = F.col("_q")[0], F.col("_q")[1]
-    counts = (positives.join(sketch, key)
-              .groupBy(key)
-              .agg(F.count(F.lit(1)).alias("_n"),
-                   F.first(lo).alias("_lo"), F.first(hi).alias("_hi"),
-                   F.count_if(v < lo).alias("_below"),
-                   F.count_if((v >= lo) & (v <= hi)).alias("_inside")))
+    side = F.when(v < lo, F.lit(-1)).when(v > hi, F.lit(1)).otherwise(F.lit(0))
+    grouped = materialize(positives.join(sketch, key)
+                          .groupBy(key, side.alias("_side"), F.when(side == 0, v).alias(value))
+                          .agg(F.count(F.lit(1)).alias("_c")), "median_bracket")
+    totals = grouped.groupBy(key).agg(
+        F.sum("_c").alias("_n"),
+        F.sum(F.when(F.col("_side") == -1, F.col("_c")).otherwise(0)).alias("_below"),
+        F.sum(F.when(F.col("_side") == 0, F.col("_c")).otherwise(0)).alias("_inside"))
     target = F.ceil(F.col("_n") / 2)
-    held = (F.col("_below") < target) & (target <= F.col("_below") + F.col("_inside"))
-    plan = counts.select(
-        key,
-        held.alias("_held"),
-        F.col("_lo"), F.col("_hi"),
-        (target - F.when(held, F.col("_below")).otherwise(F.lit(0))).alias("_pos"))
-    inside = (positives.join(plan, key)
-              .where(~F.col("_held") | ((v >= F.col("_lo")) & (v <= F.col("_hi")))))
-    ranked = inside.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(key).orderBy(F.col(value).asc())))
-    return ranked.where(F.col("_rn") == F.col("_pos")).select(
-        key, F.col(value).alias("median_mwh"))
+    plan = totals.select(
+        key, ((F.col("_below") < target) & (target <= F.col("_below") + F.col("_inside")))
+        .alias("_held"), (target - F.col("_below")).alias("_pos"), target.alias("_target"))
+    inside = (grouped.where(F.col("_side") == 0)
+              .join(plan.where(F.col("_held")), key)
+              .select(key, value, "_c", "_pos"))
+    found = _select_position(inside, key, value)
+    missed = plan.where(~F.col("_held")).select(key, F.col("_target").alias("_pos"))
+    if missed.isEmpty():
+        return found
+    whole = (positives.join(missed, key)
+             .groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"), F.first("_pos").alias("_pos")))
+    return found.unionByName(_select_position(whole, key, value))
 
 
 def quality_flag(value: Column, median: Column, spike: float = SPIKE_FACTOR,

@@ -93,6 +93,16 @@ def test_exact_median_matches_brute_force(spark, seed):
         assert (math.isnan(got[key]) and math.isnan(value)) or got[key] == value, key
 
 
+def test_missed_bracket_falls_back_to_all_values(spark):
+    rng = random.Random(11)
+    vals = [float(rng.randint(1, 300)) for _ in range(999)] + [float("nan")]
+    df = spark.createDataFrame([("K", v) for v in vals] + [("J", 5.0)],
+                               "region_code string, demand_mwh double")
+    got = {r.region_code: r.median_mwh
+           for r in clean.positive_median(df, margin=-0.3).collect()}
+    assert got == {"K": _lower_median(vals), "J": 5.0}
+
+
 def test_approx_median_within_bound(spark):
     rng = random.Random(7)
     vals = [float(rng.randint(1, 10 ** 6)) for _ in range(20000)]

@@ -138,7 +138,7 @@ def positive_median(deduped: DataFrame, exact: bool = True, accuracy: int = 1000
     side = F.when(v < lo, F.lit(-1)).when(v > hi, F.lit(1)).otherwise(F.lit(0))
     grouped = materialize(positives.join(sketch, key)
                           .groupBy(key, side.alias("_side"), F.when(side == 0, v).alias(value))
-                          .agg(F.count(F.lit(1)).alias("_c")), "median_bracket")
+                          .agg(F.count(F.lit(1)).alias("_c")))
     totals = grouped.groupBy(key).agg(
         F.sum("_c").alias("_n"),
         F.sum(F.when(F.col("_side") == -1, F.col("_c")).otherwise(0)).alias("_below"),
@@ -189,7 +189,7 @@ def build_silver(bronze: DataFrame, series: str = DEMAND_SERIES, spike: float =
     so they are checkpointed once instead of being recomputed from bronze by
     each consumer.
     """
-    deduped = materialize(dedupe_latest(typed_readings(bronze, series)), "silver_deduped")
+    deduped = materialize(dedupe_latest(typed_readings(bronze, series)))
     medians = positive_median(deduped, exact=exact_median)
     return flag_quality(deduped, medians, spike, drop)
 

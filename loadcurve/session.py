@@ -65,17 +65,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Write ``df`` as Parquet under the checkpoint folder now and read it back.
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the checkpoint folder now and read it back.
 
     Used where several branches of a plan read the same expensive input:
-    the input is computed once, its lineage is cut (a lost executor re-reads
-    the written files instead of recomputing from the source), and later
-    scans are columnar with pruning and pushdown.
+    the input is computed once and its lineage is cut, so a lost executor
+    re-reads the checkpointed copy instead of recomputing from the source.
+    (Measured faster here than writing and re-reading a Parquet copy.)
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcurve.functions.expressions import days_in_month, round_half_up, utc_day
+from loadcurve.operators.ranking import rank_desc
 
 TOTAL_KEY = "US48"
 WINDOW_MONTHS = 12
@@ -97,10 +98,13 @@ def growth_rank(rates: DataFrame) -> DataFrame:
     """Rank by the unrounded last / prior ratio, highest first, with the
     national total ranked on its own; ties share a rank, NULL ratios last.
 
-    The window holds one row per series (region and name), not readings.
+    Computed as a distributed rank (see ``ranking``), since the national
+    flag splits the series into only two groups and a window over it would
+    sort every series in one task.
     """
-    w = Window.partitionBy("is_national").orderBy(yoy_ratio().desc_nulls_last())
-    return rates.withColumn("yoy_rank", F.rank().over(w).cast("int")).select(*GROWTH_COLUMNS)
+    ranked = rank_desc(rates.withColumn("_ratio", yoy_ratio()), ["is_national"], "_ratio",
+                       out="yoy_rank")
+    return ranked.select(*GROWTH_COLUMNS)
 
 
 def build_growth(closed: DataFrame, total_key: str = TOTAL_KEY) -> DataFrame:

@@ -1,13 +1,13 @@
 """Data-quality reports over bronze and silver.
 
-Every report is a grouped aggregate (partial aggregation before the shuffle)
-or a join of such aggregates; none gathers a region's rows in one task except
-``missing_hour_ranges``, whose window holds one row per present hour.
+Every report is a grouped aggregate (partial aggregation before the shuffle),
+a join of such aggregates, or joins on (region, hour); none gathers a
+region's rows in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcurve.functions.expressions import (
@@ -29,6 +29,7 @@ from loadcurve.operators.clean import (
     invalid_period_rows,
     series_rows,
 )
+from loadcurve.operators.ranking import rank_desc
 
 
 def _placed_rows(bronze: DataFrame, series: str = DEMAND_SERIES) -> DataFrame:
@@ -107,18 +108,34 @@ def cleaning_audit(bronze: DataFrame, silver: DataFrame,
 def missing_hour_ranges(silver: DataFrame) -> DataFrame:
     """Each run of consecutive hours that never arrived inside a region's span.
 
-    Every flag counts as present.  A gap sits between two present hours more
-    than one hour apart; leading and trailing gaps are not reported.
+    Every flag counts as present.  Present hours form runs; a run ends at an
+    hour whose next hour is absent and starts at one whose previous hour is
+    absent, both found with anti-joins on (region, hour).  Numbering the run
+    ends and starts of a region in hour order (a distributed rank, so no
+    region is sorted in one task) pairs the end of run k with the start of
+    run k + 1: the hours between them are a gap.  Leading and trailing gaps
+    are never reported.
     """
-    h = (epoch_seconds("hour_utc") / SECONDS_PER_HOUR).cast("long")
-    nxt = F.lead(F.col("_h")).over(Window.partitionBy("region_code").orderBy("_h"))
-    hours = silver.select("region_code", h.alias("_h")).withColumn("_next", nxt)
-    gaps = hours.where(F.col("_next") - F.col("_h") > 1)
+    hours = silver.select("region_code",
+                          (epoch_seconds("hour_utc") / SECONDS_PER_HOUR).cast("long").alias("_h"))
+    next_present = hours.select("region_code", (F.col("_h") - 1).alias("_h"))
+    prev_present = hours.select("region_code", (F.col("_h") + 1).alias("_h"))
+    run_ends = hours.join(next_present, ["region_code", "_h"], "left_anti")
+    run_starts = hours.join(prev_present, ["region_code", "_h"], "left_anti")
+
+    def numbered(df: DataFrame, name: str) -> DataFrame:
+        ranked = rank_desc(df.withColumn("_neg", -F.col("_h")), ["region_code"], "_neg",
+                           out="_k")
+        return ranked.select("region_code", "_k", F.col("_h").alias(name))
+
+    ends = numbered(run_ends, "_end")
+    starts = numbered(run_starts, "_start").withColumn("_k", F.col("_k") - 1)
+    gaps = ends.join(starts, ["region_code", "_k"])
     return gaps.select(
         "region_code",
-        F.timestamp_seconds((F.col("_h") + 1) * SECONDS_PER_HOUR).alias("gap_start"),
-        F.timestamp_seconds((F.col("_next") - 1) * SECONDS_PER_HOUR).alias("gap_end"),
-        (F.col("_next") - F.col("_h") - 1).alias("hours"))
+        F.timestamp_seconds((F.col("_end") + 1) * SECONDS_PER_HOUR).alias("gap_start"),
+        F.timestamp_seconds((F.col("_start") - 1) * SECONDS_PER_HOUR).alias("gap_end"),
+        (F.col("_start") - F.col("_end") - 1).alias("hours"))
 
 
 def region_quality_scorecard(bronze: DataFrame, silver: DataFrame, coverage: DataFrame,

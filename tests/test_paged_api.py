@@ -102,3 +102,17 @@ def test_data_source_fetches_regions_in_parallel(spark):
     assert per_file == {f"region_demand_R{i}.json": (7, 7) for i in (1, 2, 3)}
     first = lines.where(F.col("line_no") == 1).first().line
     assert '"value":"0"' in first and '"respondent-name":"Region"' in first
+
+
+def test_land_records_writes_one_folder_per_run_and_region(spark, workdir):
+    import os
+    source = paged_api.paged_api_source(transport=FakeApi(7), sleep=lambda s: None)
+    log = paged_api.fetch(spark, ["R1", "R2"], url="https://api.invalid/x", run_id="f1",
+                          source=source, start="2025-01-01T00", page_size=5, pause=0)
+    root = os.path.join(workdir, "landing")
+    paged_api.land_records(log, root)
+    paged_api.land_records(log, root)
+    back = spark.read.text(root)
+    assert back.count() == 14
+    assert sorted(r.region for r in back.select("region").distinct().collect()) == ["R1", "R2"]
+    assert back.where(F.col("value").contains('"value-units":"megawatthours"')).count() == 14

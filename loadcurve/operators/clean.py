@@ -123,8 +123,8 @@ def positive_median(deduped: DataFrame, exact: bool = True, accuracy: int = 1000
     key whose bracket misses the median (the sketch is off its bound) is
     counted by distinct value over all its values instead; that branch is
     only planned when such a key exists.  ``margin`` is the bracket's
-    half-width in quantile terms (default twice the sketch's error).  Not-a-number counts as
-    positive and above every number.
+    half-width in quantile terms (default twice the sketch's error).
+    Not-a-number counts as positive and above every number.
     """
     positives = deduped.where(F.col(value) > 0).select(key, value)
     if not exact:

@@ -91,7 +91,8 @@ def dedupe_latest(typed: DataFrame, key: str = "region_code", time: str = "hour_
     rest = [c for c in carried if c not in DELIVERY_ORDER]
     winner = F.max(F.struct(*(F.col(c) for c in (*DELIVERY_ORDER, *rest)))).alias("_w")
     out = typed.groupBy(key, time).agg(winner)
-    return out.select(key, time, *(F.col(f"_w.{c}").alias(c) for c in carried)).select(*typed.columns)
+    unpacked = out.select(key, time, *(F.col(f"_w.{c}").alias(c) for c in carried))
+    return unpacked.select(*typed.columns)
 
 
 def _select_position(counted: DataFrame, key: str, value: str) -> DataFrame:

@@ -48,7 +48,8 @@ def latest_load_date(bronze_df: DataFrame) -> dt.date | None:
 
 def fetch_day_after(manifests: DataFrame) -> dt.datetime:
     """Start of the UTC day after the newest fetch in the manifests."""
-    day = manifests.agg(F.max(F.to_date(F.substring("fetched_at_utc", 1, 10))).alias("d")).first()["d"]
+    newest = F.max(F.to_date(F.substring("fetched_at_utc", 1, 10)))
+    day = manifests.agg(newest.alias("d")).first()["d"]
     day = day or dt.date(1970, 1, 1)
     return dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
 

@@ -224,8 +224,8 @@ def paged_api_source(transport: Transport | None = None,
     return type("BoundPagedApiDataSource", (PagedApiDataSource,), attrs)
 
 
-def fetch(spark, regions: list[str], *, url: str, run_id: str, source: type[DataSource] | None = None,
-          **options) -> DataFrame:
+def fetch(spark, regions: list[str], *, url: str, run_id: str,
+          source: type[DataSource] | None = None, **options) -> DataFrame:
     """Run a fetch and return its request log."""
     spark.dataSource.register(source or PagedApiDataSource)
     reader = (spark.read.format("paged_api").option("url", url).option("run_id", run_id)
@@ -275,7 +275,8 @@ def land_records(log: DataFrame, landing_root: str) -> None:
                           F.posexplode("data").alias("_pos", "_r"))
              .select("run_id", F.col("respondent").alias("region"), "page_offset", "_pos",
                      F.to_json(F.col("_r"), {"ignoreNullFields": "false"}).alias("value")))
-    (lines.repartition("run_id", "region").sortWithinPartitions("run_id", "region", "page_offset", "_pos")
+    (lines.repartition("run_id", "region")
+     .sortWithinPartitions("run_id", "region", "page_offset", "_pos")
      .select("run_id", "region", "value")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id", "region").text(landing_root))

@@ -56,3 +56,26 @@ def hour_of_day_profile(usable: DataFrame) -> DataFrame:
     return prof.join(overall, "region_code").select(
         "region_code", "hour_of_day", "avg_load_mw", "hours",
         round_half_up(F.col("avg_load_mw") / F.col("_mean"), 4).alias("relative_load"))
+
+
+def load_factor_by_month(monthly: DataFrame) -> DataFrame:
+    """Monthly load factor per region and name: average load over peak load,
+    4 places, a measure of how flat demand is (1 means perfectly flat)."""
+    return monthly.select("region_code", "region_name", "month_utc", "avg_load_mw",
+                          "peak_load_mw",
+                          round_half_up(F.try_divide(F.col("avg_load_mw"), F.col("peak_load_mw")), 4)
+                          .alias("load_factor"))
+
+
+def weekday_weekend_load(usable: DataFrame) -> DataFrame:
+    """Average usable load on weekday and weekend hours (UTC calendar days)
+    per region and UTC month, with the weekend-to-weekday ratio, 4 places."""
+    weekend = F.dayofweek(utc_day("hour_utc")).isin(1, 7)
+    load = F.col("demand_mwh")
+    out = usable.groupBy("region_code", utc_month("hour_utc").alias("month_utc")).agg(
+        F.avg(F.when(~weekend, load)).alias("avg_weekday_mw"),
+        F.avg(F.when(weekend, load)).alias("avg_weekend_mw"),
+        F.count_if(~weekend).alias("weekday_hours"),
+        F.count_if(weekend).alias("weekend_hours"))
+    return out.withColumn("weekend_ratio", round_half_up(
+        F.try_divide(F.col("avg_weekend_mw"), F.col("avg_weekday_mw")), 4))

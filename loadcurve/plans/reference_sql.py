@@ -339,6 +339,23 @@ SELECT p.region_code, p.hour_of_day, p.avg_load_mw, p.hours,
        {_round('p.avg_load_mw / m.mean', 4)} AS relative_load
 FROM p JOIN m USING (region_code)"""
 
+LOAD_FACTOR_BY_MONTH = f"""WITH {GOLD_CTES}
+SELECT region_code, region_name, month_utc, avg_load_mw, peak_load_mw,
+       {_round('avg_load_mw / nullif(peak_load_mw, 0)', 4)} AS load_factor
+FROM monthly"""
+
+WEEKDAY_WEEKEND_LOAD = f"""WITH {GOLD_CTES},
+u AS (SELECT *, dayofweek(CAST(hour_utc AT TIME ZONE 'UTC' AS DATE)) IN (0, 6) AS weekend,
+             CAST(date_trunc('month', hour_utc AT TIME ZONE 'UTC') AS DATE) AS month_utc
+      FROM usable),
+a AS (SELECT region_code, month_utc,
+             avg(demand_mwh) FILTER (WHERE NOT weekend) AS avg_weekday_mw,
+             avg(demand_mwh) FILTER (WHERE weekend) AS avg_weekend_mw,
+             (count(*) FILTER (WHERE NOT weekend))::BIGINT AS weekday_hours,
+             (count(*) FILTER (WHERE weekend))::BIGINT AS weekend_hours
+      FROM u GROUP BY region_code, month_utc)
+SELECT *, {_round('avg_weekend_mw / nullif(avg_weekday_mw, 0)', 4)} AS weekend_ratio FROM a"""
+
 # Forecast back-test with 20 good hours per day and a 90-day window.
 FORECAST_CTES = f"""{GOLD_CTES},
 eligible AS (SELECT * FROM daily WHERE hours_ok >= 20),
@@ -532,6 +549,8 @@ REFERENCE_SQL = {
     "growth_with_derived_years": GROWTH_WITH_DERIVED_YEARS,
     "incomplete_months": INCOMPLETE_MONTHS,
     "annual_load_growth": ANNUAL_LOAD_GROWTH,
+    "load_factor_by_month": LOAD_FACTOR_BY_MONTH,
+    "weekday_weekend_load": WEEKDAY_WEEKEND_LOAD,
     "hour_of_day_profile": HOUR_OF_DAY_PROFILE,
     "eligible_days": ELIGIBLE_DAYS,
     "history_summary": HISTORY_SUMMARY,

@@ -227,6 +227,14 @@ def incomplete_months(spark, tables_dir):
     return growth.incomplete_months(_closed(spark, tables_dir))
 
 
+def load_factor_by_month(spark, tables_dir):
+    return rollup.load_factor_by_month(_monthly(spark, tables_dir))
+
+
+def weekday_weekend_load(spark, tables_dir):
+    return rollup.weekday_weekend_load(clean.usable_readings(silver(spark, tables_dir)))
+
+
 def annual_load_growth(spark, tables_dir):
     return growth.annual_load_growth(_closed(spark, tables_dir))
 

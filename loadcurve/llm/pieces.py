@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 MARKER = "▁"
 # A task's table is emptied beyond this many chunks, which bounds its memory.
-TABLE_SIZE = 1_000_000
+TABLE_SIZE = 500_000
 _CHUNK = re.compile(" +[^ ]*")
 
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 # An hour as the API writes it: four-digit year, two-digit month and day, 'T',
 # two-digit hour.
-PERIOD_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}$"
+# The patterns end in \z, because $ also matches before a final line break.
+PERIOD_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}\z"
 
 # A reading as plain decimal text: optional sign, digits with an optional
 # fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 # Text of the one non-number that is still read as a double.
 NAN_TEXT = "NaN"
@@ -98,7 +99,7 @@ def parse_number(text: Column | str) -> Column:
     not-a-number; Spark orders it above every other double.
     """
     t = strip_space(text)
-    return (F.when(F.regexp_like(t, F.lit(NUMBER_PATTERN)), t.cast("double"))
+    return (F.when(F.regexp_like(t, F.lit(NUMBER_PATTERN)), t.try_cast("double"))
             .when(t == F.lit(NAN_TEXT), F.lit(float("nan"))))
 
 

@@ -97,6 +97,11 @@ def _encode(value) -> str:
     return "[" + ", ".join(_encode(v) for v in value) + "]"
 
 
+def _storable(text: str) -> str:
+    """``text`` with half surrogate pairs written as escapes."""
+    return text.encode(errors="backslashreplace").decode()
+
+
 def decode_line(line: str | None, decoder: json.JSONDecoder | None = None) -> dict:
     """Decode one line into its kind, the seven fields and the rescue text."""
     decoder = decoder or make_decoder()
@@ -119,8 +124,15 @@ def decode_line(line: str | None, decoder: json.JSONDecoder | None = None) -> di
             record[column] = item.text if isinstance(item, _Number) else item
         else:
             misfits[key] = item
-    fields = [{"field": k, "json_type": _json_type(v)} for k, v in value.items()]
-    rescued = _encode(misfits) if misfits else None
+    fields = [{"field": _storable(k), "json_type": _json_type(v)} for k, v in value.items()]
+    try:
+        rescued = _encode(misfits) if misfits else None
+        for text in (rescued, *record.values()):
+            (text or "").encode()
+    except (RecursionError, UnicodeEncodeError):
+        # Nested too deeply to write out again, or half a surrogate pair,
+        # which no text column can hold: the line is kept as it came.
+        record, rescued = empty, line
     return {"kind": KIND_OBJECT, **record, "rescued": rescued, "fields": fields}
 
 
@@ -138,7 +150,7 @@ def decode_json_line(line: Column | str) -> Column:
     each of the seven keys with a string, number or null value fills its
     column (a number as its text as written); any other key, or one of the
     seven with another type of value, goes into ``rescued`` as a JSON object.
-    A line that is not an object gives NULL columns and the line text as
-    ``rescued``.  ``fields`` lists each top-level key with its JSON type.
+    A line that is not an object, or whose values can't be stored as text,
+    gives NULL columns and the line text as ``rescued``.  ``fields`` lists each top-level key with its JSON type.
     """
     return _decode_lines(F.col(line) if isinstance(line, str) else line)

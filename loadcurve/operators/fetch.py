@@ -18,7 +18,7 @@ HTTP_OK = 200
 # Statuses worth retrying: rate limit, server errors, and 599 for a network
 # error without a response.
 RETRYABLE_STATUSES = (429, 500, 502, 503, 504, 599)
-INTEGER_PATTERN = r"^[+-]?\d+$"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
 
 PAGE_KEY = ("run_id", "respondent", "page_offset")
 
@@ -26,7 +26,7 @@ PAGE_KEY = ("run_id", "respondent", "page_offset")
 def integer_text(text) -> F.Column:
     """Text read as a whole number; NULL when it is not one."""
     t = strip_space(text)
-    return F.when(F.regexp_like(t, F.lit(INTEGER_PATTERN)), t.cast("long"))
+    return F.when(F.regexp_like(t, F.lit(INTEGER_PATTERN)), t.try_cast("long"))
 
 
 def _records(data="data") -> F.Column:
@@ -46,6 +46,33 @@ def taken_pages(pages: DataFrame) -> DataFrame:
                     F.col("_t.api_total").alias("api_total"), F.col("_t.data").alias("data")))
 
 
+def complete_regions(pages: DataFrame) -> DataFrame:
+    """``(run_id, respondent)`` of the regions each of whose requested pages succeeded once."""
+    succeeded = F.max(F.when(F.col("http_status") == HTTP_OK, 1).otherwise(0))
+    return (pages.groupBy(*PAGE_KEY).agg(succeeded.alias("_ok"))
+            .groupBy("run_id", "respondent").agg(F.min("_ok").alias("_ok"))
+            .where("_ok = 1").select("run_id", "respondent"))
+
+
+def fetch_outcome(pages: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Per run and region: whether it landed, and its rows as fetched, loaded and reported.
+
+    ``bronze`` was loaded from the files that ``paged_api.land_records`` wrote for ``pages``.
+    """
+    parts = F.split("_source_file", "/")
+    loaded = bronze.groupBy(
+        F.element_at(parts, -2).alias("run_id"),
+        F.regexp_extract(F.element_at(parts, -1), r"^region_demand_(.+)\.json\z", 1).alias("region")).agg(
+        F.count(F.lit(1)).alias("loaded"))
+    landed = complete_regions(pages).select("run_id", F.col("respondent").alias("region"), F.lit(True).alias("ok"))
+    rows = F.coalesce("loaded", F.lit(0)).cast("long")
+    return (fetch_manifest(pages).join(landed, ["run_id", "region"], "left").join(loaded, ["run_id", "region"], "left")
+            .select("run_id", "region", F.coalesce("ok", F.lit(False)).alias("landed"),
+                    F.col("rows").alias("rows_fetched"), rows.alias("rows_bronze"), "api_total",
+                    F.coalesce(F.col("ok") & (F.col("rows") == rows) & (rows == F.col("api_total")), F.lit(False))
+                    .alias("matches")))
+
+
 def fetch_manifest(pages: DataFrame) -> DataFrame:
     """Per run and requested region: records landed, reported total, pages
     with records, first and last period, and whether it is complete."""

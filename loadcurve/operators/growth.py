@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions.expressions import days_in_month, round_half_up, utc_day
 from loadcurve.operators.ranking import rank_desc
+from loadcurve.session import materialize
 
 TOTAL_KEY = "US48"
 WINDOW_MONTHS = 12
@@ -100,10 +101,12 @@ def growth_rank(rates: DataFrame) -> DataFrame:
 
     Computed as a distributed rank (see ``ranking``), since the national
     flag splits the series into only two groups and a window over it would
-    sort every series in one task.
+    sort every series in one task.  The rates are stored first: a sum of
+    fractions can differ in its last digit when it is computed again, and a
+    row would then miss its own rank.
     """
-    ranked = rank_desc(rates.withColumn("_ratio", yoy_ratio()), ["is_national"], "_ratio",
-                       out="yoy_rank")
+    rates = materialize(rates.withColumn("_ratio", yoy_ratio()))
+    ranked = rank_desc(rates, ["is_national"], "_ratio", out="yoy_rank")
     return ranked.select(*GROWTH_COLUMNS)
 
 
@@ -203,3 +206,35 @@ def annual_load_growth(closed: DataFrame) -> DataFrame:
                     round_half_up(F.lit(100.0) * (F.try_divide(load, prev) - 1), 2))
     return yearly.select("region_code", "year", "months", "hours_ok",
                          load.alias("avg_load_mw"), change.alias("change_pct"))
+
+
+def baseload_growth(usable: DataFrame, bounds: DataFrame, min_hours: int = 20,
+                    span: int = WINDOW_MONTHS) -> DataFrame:
+    """Growth of the daily least load against that of the daily peak, per region.
+
+    Load that runs round the clock, such as data centers, lifts the floor
+    faster than the peak.  ``usable`` are hourly readings, ``bounds`` the
+    closed months as from :func:`month_bounds`; both figures are means over
+    the days of the last and the prior ``span`` months.
+    """
+    days = (usable.groupBy("region_code", utc_day("hour_utc").alias("day"))
+            .agg(F.count(F.lit(1)).alias("hours"), F.min("demand_mwh").alias("floor"),
+                 F.max("demand_mwh").alias("peak"))
+            .where(F.col("hours") >= min_hours)
+            .withColumn("month_utc", F.trunc("day", "month")))
+    last = F.col("last_month")
+    tagged = days.crossJoin(F.broadcast(bounds)).where(F.col("month_utc") <= last).withColumn(
+        "window", F.when(F.col("month_utc") > F.add_months(last, -span), "last_12")
+        .when(F.col("month_utc") > F.add_months(last, -2 * span), "prior_12")).where("window IS NOT NULL")
+
+    def over(window: str, value: Column) -> Column:
+        return F.when(F.col("window") == window, value)
+
+    windows = ("last_12", "prior_12")
+    means = tagged.groupBy("region_code").agg(
+        *(F.count(over(w, F.lit(1))).alias(f"days_{w}") for w in windows),
+        *(F.avg(over(w, F.col(part))).alias(f"{part}_{w}_mw") for part in ("floor", "peak") for w in windows))
+    for part in ("floor", "peak"):
+        ratio = F.try_divide(F.col(f"{part}_last_12_mw"), F.col(f"{part}_prior_12_mw"))
+        means = means.withColumn(f"{part}_growth_pct", 100 * (ratio - 1))
+    return means.withColumn("gap_pts", F.col("floor_growth_pct") - F.col("peak_growth_pct"))

@@ -7,7 +7,7 @@ region's rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcurve.functions.expressions import (
@@ -29,7 +29,7 @@ from loadcurve.operators.clean import (
     invalid_period_rows,
     series_rows,
 )
-from loadcurve.operators.ranking import rank_desc
+from loadcurve.session import materialize
 
 
 def _placed_rows(bronze: DataFrame, series: str = DEMAND_SERIES) -> DataFrame:
@@ -105,37 +105,24 @@ def cleaning_audit(bronze: DataFrame, silver: DataFrame,
         "non_numeric_values")
 
 
-def missing_hour_ranges(silver: DataFrame) -> DataFrame:
+def missing_hour_ranges(hours: DataFrame) -> DataFrame:
     """Each run of consecutive hours that never arrived inside a region's span.
 
-    Every flag counts as present.  Present hours form runs; a run ends at an
-    hour whose next hour is absent and starts at one whose previous hour is
-    absent, both found with anti-joins on (region, hour).  Numbering the run
-    ends and starts of a region in hour order (a distributed rank, so no
-    region is sorted in one task) pairs the end of run k with the start of
-    run k + 1: the hours between them are a gap.  Leading and trailing gaps
-    are never reported.
+    ``hours`` has ``region_code`` and ``hour_utc``; repeated hours do no harm,
+    and every quality flag counts as present.  A gap lies between an hour
+    and the next one present.  The window sorts the distinct hours of one
+    region, at most 8,784 a year.  Leading and trailing gaps are never
+    reported.
     """
-    hours = silver.select("region_code",
-                          (epoch_seconds("hour_utc") / SECONDS_PER_HOUR).cast("long").alias("_h"))
-    next_present = hours.select("region_code", (F.col("_h") - 1).alias("_h"))
-    prev_present = hours.select("region_code", (F.col("_h") + 1).alias("_h"))
-    run_ends = hours.join(next_present, ["region_code", "_h"], "left_anti")
-    run_starts = hours.join(prev_present, ["region_code", "_h"], "left_anti")
-
-    def numbered(df: DataFrame, name: str) -> DataFrame:
-        ranked = rank_desc(df.withColumn("_neg", -F.col("_h")), ["region_code"], "_neg",
-                           out="_k")
-        return ranked.select("region_code", "_k", F.col("_h").alias(name))
-
-    ends = numbered(run_ends, "_end")
-    starts = numbered(run_starts, "_start").withColumn("_k", F.col("_k") - 1)
-    gaps = ends.join(starts, ["region_code", "_k"])
+    hour = (epoch_seconds("hour_utc") / SECONDS_PER_HOUR).cast("long").alias("_h")
+    present = hours.select("region_code", hour).distinct()
+    following = F.lead("_h").over(Window.partitionBy("region_code").orderBy("_h"))
+    gaps = present.withColumn("_next", following).where(F.col("_next") - F.col("_h") > 1)
     return gaps.select(
         "region_code",
-        F.timestamp_seconds((F.col("_end") + 1) * SECONDS_PER_HOUR).alias("gap_start"),
-        F.timestamp_seconds((F.col("_start") - 1) * SECONDS_PER_HOUR).alias("gap_end"),
-        (F.col("_start") - F.col("_end") - 1).alias("hours"))
+        F.timestamp_seconds((F.col("_h") + 1) * SECONDS_PER_HOUR).alias("gap_start"),
+        F.timestamp_seconds((F.col("_next") - 1) * SECONDS_PER_HOUR).alias("gap_end"),
+        (F.col("_next") - F.col("_h") - 1).alias("hours"))
 
 
 def region_quality_scorecard(bronze: DataFrame, silver: DataFrame, coverage: DataFrame,
@@ -176,27 +163,20 @@ def duplicate_deliveries(bronze: DataFrame, series: str = DEMAND_SERIES) -> Data
     """Per region: rows, distinct hours, repeated rows, exact repeats and
     hours delivered with two or more different value texts (NULL is a value).
 
-    Built from three grouped counts, each reduced before its shuffle.
+    Equal rows are counted first; hours and regions are then sums over that.
     """
-    placed = _placed_rows(bronze, series)
-    per_value = (placed.groupBy("respondent", "_hour", "value")
-                 .agg(F.count(F.lit(1)).alias("_rows")))
-    per_hour = (per_value.groupBy("respondent", "_hour")
-                .agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_values")))
-    per_region = per_hour.groupBy("respondent").agg(
-        F.sum("_rows").alias("rows"),
-        F.count(F.lit(1)).alias("hours"),
-        F.count_if(F.col("_values") >= 2).alias("conflicting_hours"))
-    distinct_rows = (placed.select(*BRONZE_COLUMNS).groupBy(*BRONZE_COLUMNS).count()
-                     .groupBy("respondent").agg(F.count(F.lit(1)).alias("_distinct")))
-    out = per_region.join(distinct_rows, "respondent")
-    return out.select(
-        F.col("respondent").alias("region_code"),
-        F.col("rows").cast("long").alias("rows"),
-        "hours",
-        (F.col("rows") - F.col("hours")).cast("long").alias("duplicate_rows"),
-        (F.col("rows") - F.col("_distinct")).cast("long").alias("exact_repeats"),
-        "conflicting_hours")
+    per_row = _placed_rows(bronze, series).groupBy(*BRONZE_COLUMNS, "_hour").agg(
+        F.count(F.lit(1)).alias("_rows"))
+    differ = (F.min("value") != F.max("value")) | (F.count("value").between(1, F.count(F.lit(1)) - 1))
+    per_hour = per_row.groupBy("respondent", "_hour").agg(
+        F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
+        F.coalesce(differ, F.lit(False)).alias("_conflict"))
+    rows, hours = F.sum("_rows"), F.count(F.lit(1))
+    return per_hour.groupBy(F.col("respondent").alias("region_code")).agg(
+        rows.cast("long").alias("rows"), hours.alias("hours"),
+        (rows - hours).cast("long").alias("duplicate_rows"),
+        (rows - F.sum("_distinct")).cast("long").alias("exact_repeats"),
+        F.count_if("_conflict").alias("conflicting_hours"))
 
 
 def region_name_changes(bronze: DataFrame, series: str = DEMAND_SERIES) -> DataFrame:
@@ -225,12 +205,13 @@ def ingest_lag_profile(bronze: DataFrame, series: str = DEMAND_SERIES) -> DataFr
     per_load = (placed.groupBy("respondent", "_hour", "_ingested_at")
                 .agg(F.count(F.lit(1)).alias("_rows"),
                      F.min("_lag").alias("_min_lag"), F.max("_lag").alias("_max_lag")))
-    per_hour = per_load.groupBy("respondent", "_hour").agg(
+    # Read twice below, so it is stored: one row per region and hour.
+    per_hour = materialize(per_load.groupBy("respondent", "_hour").agg(
         F.sum("_rows").alias("_rows"),
         F.count(F.lit(1)).alias("_loads"),
         F.min("_ingested_at").alias("_first_load"),
         F.min("_min_lag").alias("_min_lag"),
-        F.max("_max_lag").alias("_max_lag"))
+        F.max("_max_lag").alias("_max_lag")))
     region_first = per_hour.groupBy("respondent").agg(F.min("_first_load").alias("_region_first"))
     joined = per_hour.join(region_first, "respondent")
     return joined.groupBy(F.col("respondent").alias("region_code")).agg(

@@ -24,20 +24,23 @@ RUN_TAG_PROPERTY = "loadcurve.run_tag"
 # Layer name, table name and table comment, in build order.
 LAYERS = (
     ("bronze", "bronze_region_demand",
-     "Hourly region demand as landed: raw text fields, source file, load time, rescued fields"),
+     "One row per landed record, fields kept as text, with file, load time and what did not fit"),
     ("silver", "silver_hourly_demand",
-     "Hourly demand per region: typed, UTC, deduplicated, quality-flagged"),
+     "The latest delivery of each region and hour as a number, labelled if it looks wrong"),
     ("coverage", "silver_dq_coverage",
-     "Per-region coverage: expected, present and usable hours"),
+     "How many hours each region should have, has, and can use"),
     ("daily", "gold_region_daily",
-     "Daily average and peak load per region (UTC days, usable hours only)"),
+     "Mean and highest load of each region and day in UTC, from hours labelled ok"),
     ("monthly", "gold_region_monthly",
-     "Monthly energy, average load, peak and completeness per region"),
+     "Energy, mean and highest load of each region and month, and the share of hours behind them"),
     ("growth", "gold_region_growth",
-     "Average-load growth per region: year over year and 4-year CAGR, ranked"),
+     "Change of each region's mean load over one year and four, with its rank"),
     ("forecast_eval", "gold_region_forecast_eval",
-     "Back-test of naive next-day forecasts: MAPE and MAE per region and method"),
+     "Errors of three simple next-day forecasts over the last weeks, by region"),
 )
+# Demand rows left out of silver because their period names no hour.
+QUARANTINE_TABLE = "quarantine_region_demand"
+QUARANTINE_COMMENT = "Landed demand rows whose period is missing or not a real UTC hour"
 LAYER_NAMES = tuple(name for name, _, _ in LAYERS)
 TABLE_OF = {name: table for name, table, _ in LAYERS}
 
@@ -58,16 +61,23 @@ def first_unwritten_layer(spark: SparkSession, database: str, run_tag: str,
     return None
 
 
-def _store(df: DataFrame, database: str, layer: str, run_tag: str) -> DataFrame:
+def store_layer(df: DataFrame, database: str, layer: str, run_tag: str | None = None) -> DataFrame:
+    """Replace the stored table of ``layer`` and return a scan of it."""
     table = TABLE_OF[layer]
     comment = next(c for n, _, c in LAYERS if n == layer)
     stored = tables.replace_table(df, database, table, comment)
-    spark = df.sparkSession
-    spark.sql(f"ALTER TABLE {tables.qualified(database, table)} SET TBLPROPERTIES "
-              f"('{RUN_TAG_PROPERTY}' = '{run_tag}')")
+    if run_tag:
+        df.sparkSession.sql(f"ALTER TABLE {tables.qualified(database, table)} SET TBLPROPERTIES "
+                            f"('{RUN_TAG_PROPERTY}' = '{run_tag}')")
     return stored
 
 
+def store_quarantine(bronze: DataFrame, database: str) -> DataFrame:
+    """Replace the table of demand rows without a valid period; return a scan of it."""
+    return tables.replace_table(clean.invalid_period_rows(bronze), database, QUARANTINE_TABLE,
+                                QUARANTINE_COMMENT)
+
+
 def _builders(as_of, min_hours: int, eval_days: int, total_key: str):
     def silver(read):
         return clean.build_silver(read("bronze"))
@@ -137,7 +147,9 @@ def run_layers(spark: SparkSession, database: str, *, run_tag: str,
             df = landing.bronze_from_lines(lines, ingested_at)
         else:
             df = build[layer](read)
-        _store(df, database, layer, run_tag)
+        if layer == "silver":
+            store_quarantine(read("bronze"), database)
+        store_layer(df, database, layer, run_tag)
         if layer == stop_after:
             break
     return table_counts(spark, database, layers)

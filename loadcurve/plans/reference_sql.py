@@ -5,143 +5,20 @@ tables (``grid_readings``, ``landing_lines``, ``fetch_manifests``,
 ``fetch_pages``), written independently of the Spark operators so the two
 can be compared.  ``REFERENCE_SQL`` maps report names to them.
 
-Spark rounds a double half away from zero on its shortest decimal text, so
-the SQL rounds the same text as a decimal.  Ascending NULL order is stated
-where it matters, because the engines differ by default.
+Reports over the cleaned readings have no SQL here; their tests work the
+answers out from the rows in plain Python.
 """
 
 from __future__ import annotations
 
 
-def _round(expr: str, places: int) -> str:
-    return (f"CAST(round(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38,12)), {places})"
-            f" AS DOUBLE)")
-
-
 _VALID = ("(period IS NOT NULL AND regexp_full_match(period, '\\d{4}-\\d{2}-\\d{2}T\\d{2}')"
           " AND try_strptime(period, '%Y-%m-%dT%H') IS NOT NULL)")
 
-_NUMBER = ("CASE WHEN regexp_replace(value, '^\\s+|\\s+$', '', 'g') = 'NaN' THEN 'NaN'::DOUBLE"
-           " WHEN regexp_full_match(regexp_replace(value, '^\\s+|\\s+$', '', 'g'),"
-           " '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?')"
-           " THEN CAST(regexp_replace(value, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END")
-
 _HOUR = "(strptime(period, '%Y-%m-%dT%H') AT TIME ZONE 'UTC')"
 
-# Typed, deduplicated and flagged demand readings.
-SILVER_CTES = f"""
-typed AS (
-  SELECT respondent AS region_code, respondent_name AS region_name, {_HOUR} AS hour_utc,
-         {_NUMBER} AS demand_mwh, value AS demand_raw, value_units AS units,
-         _source_file, _ingested_at
-  FROM grid_readings
-  WHERE type = 'D' AND respondent IS NOT NULL AND {_VALID}
-),
-deduped AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY region_code, hour_utc
-      ORDER BY _ingested_at DESC NULLS LAST, _source_file DESC NULLS LAST,
-               demand_raw DESC NULLS LAST, region_name DESC NULLS LAST,
-               units DESC NULLS LAST) AS rn
-    FROM typed) WHERE rn = 1
-),
-medians AS (
-  SELECT region_code, quantile_disc(demand_mwh, 0.5) AS median_mwh
-  FROM deduped WHERE demand_mwh > 0 GROUP BY region_code
-),
-silver AS (
-  SELECT d.region_code, d.region_name, d.hour_utc, d.demand_mwh, d.demand_raw, d.units,
-         CASE WHEN d.demand_mwh IS NULL THEN 'missing'
-              WHEN d.demand_mwh <= 0 THEN 'non_positive'
-              WHEN d.demand_mwh > 3.0 * m.median_mwh THEN 'spike'
-              WHEN d.demand_mwh < 0.2 * m.median_mwh THEN 'drop'
-              ELSE 'ok' END AS quality_flag,
-         d._source_file, d._ingested_at
-  FROM deduped d LEFT JOIN medians m USING (region_code)
-)"""
-
-BUILD_SILVER = f"WITH {SILVER_CTES} SELECT * FROM silver"
-
 INVALID_PERIOD_ROWS = f"SELECT * FROM grid_readings WHERE type = 'D' AND NOT {_VALID}"
 
-# The exact lower median; the approximate report must land within n / 10000
-# positions of it, so it is compared by position, not equality.
-POSITIVE_LOWER_MEDIAN = f"WITH {SILVER_CTES} SELECT * FROM medians"
-
-CLEANING_AUDIT = f"""WITH {SILVER_CTES}
-SELECT b.bronze_rows, b.quarantined_rows, s.silver_rows,
-       b.bronze_rows - b.quarantined_rows - s.silver_rows AS duplicates_removed,
-       s.non_numeric_values
-FROM (SELECT count(*)::BIGINT AS bronze_rows,
-             (count(*) FILTER (WHERE NOT {_VALID} OR respondent IS NULL))::BIGINT
-               AS quarantined_rows
-      FROM grid_readings WHERE type = 'D') b,
-     (SELECT count(*)::BIGINT AS silver_rows,
-             (count(*) FILTER (WHERE demand_raw IS NOT NULL AND demand_mwh IS NULL))::BIGINT
-               AS non_numeric_values
-      FROM silver) s"""
-
-FLAG_COUNTS = f"""WITH {SILVER_CTES}
-SELECT region_code, quality_flag, count(*)::BIGINT AS hours FROM silver
-GROUP BY ALL ORDER BY region_code, quality_flag"""
-
-FLAGGED_SAMPLE = f"""WITH {SILVER_CTES}
-SELECT region_code, hour_utc, demand_mwh, demand_raw, quality_flag FROM silver
-WHERE quality_flag <> 'ok' ORDER BY region_code, hour_utc LIMIT 100"""
-
-COVERAGE_CTE = f"""{SILVER_CTES},
-coverage AS (
-  SELECT region_code, min(hour_utc) AS first_hour_utc, max(hour_utc) AS last_hour_utc,
-         CAST((epoch(max(hour_utc)) - epoch(min(hour_utc))) / 3600 AS BIGINT) + 1
-           AS hours_expected,
-         count(*)::BIGINT AS hours_present,
-         (count(*) FILTER (WHERE quality_flag = 'ok'))::BIGINT AS hours_ok
-  FROM silver GROUP BY region_code
-)"""
-
-BUILD_COVERAGE = f"WITH {COVERAGE_CTE} SELECT * FROM coverage"
-
-COVERAGE_REPORT = f"""WITH {COVERAGE_CTE}
-SELECT *, hours_expected - hours_present AS hours_missing,
-       {_round('100.0 * hours_ok / hours_expected', 2)} AS pct_usable
-FROM coverage ORDER BY pct_usable NULLS FIRST, region_code"""
-
-MISSING_HOUR_RANGES = f"""WITH {SILVER_CTES},
-h AS (SELECT region_code, CAST(epoch(hour_utc) / 3600 AS BIGINT) AS h FROM silver),
-n AS (SELECT region_code, h, lead(h) OVER (PARTITION BY region_code ORDER BY h) AS nx FROM h)
-SELECT region_code, to_timestamp((h + 1) * 3600) AS gap_start,
-       to_timestamp((nx - 1) * 3600) AS gap_end, (nx - h - 1)::BIGINT AS hours
-FROM n WHERE nx - h > 1"""
-
-REGION_QUALITY_SCORECARD = f"""WITH {COVERAGE_CTE},
-landed AS (
-  SELECT respondent AS region_code, count(*) AS bronze_rows,
-         count(*) FILTER (WHERE NOT {_VALID}) AS invalid_periods
-  FROM grid_readings WHERE type = 'D' AND respondent IS NOT NULL GROUP BY 1
-),
-flags AS (
-  SELECT region_code, count(*) AS silver_rows,
-         count(*) FILTER (WHERE demand_raw IS NOT NULL AND demand_mwh IS NULL) AS non_numeric,
-         count(*) FILTER (WHERE quality_flag = 'ok') AS hours_ok,
-         count(*) FILTER (WHERE quality_flag = 'missing') AS hours_missing_value,
-         count(*) FILTER (WHERE quality_flag = 'non_positive') AS hours_non_positive,
-         count(*) FILTER (WHERE quality_flag = 'spike') AS hours_spike,
-         count(*) FILTER (WHERE quality_flag = 'drop') AS hours_drop
-  FROM silver GROUP BY 1
-)
-SELECT f.region_code, coalesce(l.bronze_rows, 0)::BIGINT AS bronze_rows,
-       coalesce(l.invalid_periods, 0)::BIGINT AS invalid_periods,
-       f.silver_rows::BIGINT AS silver_rows,
-       (coalesce(l.bronze_rows, 0) - coalesce(l.invalid_periods, 0) - f.silver_rows)::BIGINT
-         AS duplicates_removed,
-       f.non_numeric::BIGINT AS non_numeric, f.hours_ok::BIGINT AS hours_ok,
-       f.hours_missing_value::BIGINT AS hours_missing_value,
-       f.hours_non_positive::BIGINT AS hours_non_positive,
-       f.hours_spike::BIGINT AS hours_spike, f.hours_drop::BIGINT AS hours_drop,
-       c.hours_expected, {_round('100.0 * f.hours_ok / c.hours_expected', 2)} AS pct_usable
-FROM flags f LEFT JOIN landed l USING (region_code) LEFT JOIN coverage c USING (region_code)"""
-
 _PLACED = f"""placed AS (
   SELECT *, {_HOUR} AS hour FROM grid_readings
   WHERE type = 'D' AND respondent IS NOT NULL AND {_VALID}
@@ -201,251 +78,6 @@ FROM grid_readings"""
 RESCUED_SAMPLE = """SELECT _source_file, _rescued_data FROM grid_readings
 WHERE _rescued_data IS NOT NULL ORDER BY _source_file, _rescued_data LIMIT 20"""
 
-# Gold layers.  The as-of date is the UTC date of the newest load.
-GOLD_CTES = f"""{SILVER_CTES},
-usable AS (SELECT * FROM silver WHERE quality_flag = 'ok'),
-daily AS (
-  SELECT region_code, region_name, CAST(hour_utc AT TIME ZONE 'UTC' AS DATE) AS day_utc,
-         avg(demand_mwh) AS avg_load_mw, max(demand_mwh) AS peak_load_mw,
-         count(*)::BIGINT AS hours_ok
-  FROM usable GROUP BY ALL
-),
-monthly AS (
-  SELECT region_code, region_name, month_utc, sum(demand_mwh) AS energy_mwh,
-         avg(demand_mwh) AS avg_load_mw, max(demand_mwh) AS peak_load_mw,
-         count(*)::BIGINT AS hours_ok,
-         {_round('count(*) / (day(last_day(month_utc)) * 24)', 4)} AS completeness
-  FROM (SELECT *, CAST(date_trunc('month', hour_utc AT TIME ZONE 'UTC') AS DATE) AS month_utc
-        FROM usable)
-  GROUP BY region_code, region_name, month_utc
-),
-as_of AS (
-  SELECT CAST(max(_ingested_at AT TIME ZONE 'UTC') AS DATE) AS d FROM grid_readings
-),
-closed AS (
-  SELECT m.* FROM monthly m, as_of
-  WHERE m.month_utc < CAST(date_trunc('month', as_of.d) AS DATE)
-),
-bounds AS (SELECT min(month_utc) AS first_month, max(month_utc) AS last_month FROM closed),
-tagged AS (
-  SELECT c.*,
-         CASE WHEN c.month_utc > CAST(b.last_month - INTERVAL 12 MONTH AS DATE) THEN 'last_12'
-              WHEN c.month_utc > CAST(b.last_month - INTERVAL 24 MONTH AS DATE) THEN 'prior_12'
-         END AS yoy_window,
-         c.month_utc < CAST(b.first_month + INTERVAL 12 MONTH AS DATE) AS in_first_12
-  FROM closed c CROSS JOIN bounds b
-),
-windows AS (
-  SELECT region_code, region_name,
-    sum(CASE WHEN yoy_window = 'last_12' THEN energy_mwh END)
-      / nullif(sum(CASE WHEN yoy_window = 'last_12' THEN hours_ok END), 0)
-      AS avg_load_last_12_mw,
-    sum(CASE WHEN yoy_window = 'prior_12' THEN energy_mwh END)
-      / nullif(sum(CASE WHEN yoy_window = 'prior_12' THEN hours_ok END), 0)
-      AS avg_load_prior_12_mw,
-    sum(CASE WHEN in_first_12 THEN energy_mwh END)
-      / nullif(sum(CASE WHEN in_first_12 THEN hours_ok END), 0) AS avg_load_first_12_mw,
-    min(CASE WHEN yoy_window = 'last_12' THEN completeness END)
-      AS worst_month_completeness_last_12
-  FROM tagged GROUP BY region_code, region_name
-),
-growth AS (
-  SELECT *, region_code = 'US48' AS is_national,
-    {_round('100 * (avg_load_last_12_mw / nullif(avg_load_prior_12_mw, 0) - 1)', 2)}
-      AS yoy_growth_pct,
-    {_round('100 * (power(avg_load_last_12_mw / nullif(avg_load_first_12_mw, 0), 1.0 / 4) - 1)', 2)}
-      AS cagr_4y_pct,
-    CAST(rank() OVER (PARTITION BY region_code = 'US48'
-                      ORDER BY avg_load_last_12_mw / nullif(avg_load_prior_12_mw, 0)
-                      DESC NULLS LAST) AS INTEGER) AS yoy_rank
-  FROM windows
-)"""
-
-BUILD_DAILY = f"WITH {GOLD_CTES} SELECT * FROM daily"
-BUILD_MONTHLY = f"WITH {GOLD_CTES} SELECT * FROM monthly"
-CLOSED_MONTHS = f"WITH {GOLD_CTES} SELECT * FROM closed"
-MONTH_BOUNDS = f"WITH {GOLD_CTES} SELECT * FROM bounds"
-GROWTH_WINDOWS = f"WITH {GOLD_CTES} SELECT * FROM windows"
-BUILD_GROWTH = f"WITH {GOLD_CTES} SELECT * FROM growth"
-
-DAILY_TREND = f"""WITH {GOLD_CTES}
-SELECT region_code, region_name, day_utc, avg_load_mw FROM daily
-ORDER BY region_code, day_utc, region_name"""
-
-GROWTH_LEADERBOARD = f"""WITH {GOLD_CTES}
-SELECT region_code, region_name, yoy_rank, yoy_growth_pct, cagr_4y_pct,
-       {_round('avg_load_last_12_mw', 0)} AS avg_load_last_12_mw,
-       worst_month_completeness_last_12
-FROM growth ORDER BY is_national DESC, yoy_rank, region_code, region_name"""
-
-GROWTH_EXTREMES = f"""WITH {GOLD_CTES},
-r AS (SELECT region_code, region_name, yoy_growth_pct,
-             avg_load_last_12_mw / avg_load_prior_12_mw AS ratio
-      FROM growth WHERE NOT is_national AND yoy_growth_pct IS NOT NULL)
-SELECT * FROM (
-  SELECT 'top' AS side, CAST(row_number() OVER (ORDER BY ratio DESC, region_code, region_name)
-         AS INTEGER) AS position, region_code, region_name, yoy_growth_pct FROM r)
-WHERE position <= 3
-UNION ALL
-SELECT * FROM (
-  SELECT 'bottom' AS side, CAST(row_number() OVER (ORDER BY ratio ASC, region_code,
-         region_name) AS INTEGER) AS position, region_code, region_name, yoy_growth_pct FROM r)
-WHERE position <= 3"""
-
-COMPARE_TO_TOTAL = f"""WITH {GOLD_CTES},
-t AS (SELECT (SELECT yoy_growth_pct FROM growth WHERE is_national
-              ORDER BY yoy_rank, region_name NULLS FIRST LIMIT 1) AS total_yoy_pct)
-SELECT region_code, region_name, yoy_growth_pct, total_yoy_pct,
-       {_round('yoy_growth_pct - total_yoy_pct', 2)} AS gap_pts
-FROM growth, t WHERE NOT is_national"""
-
-GROWTH_WITH_DERIVED_YEARS = f"""WITH {GOLD_CTES},
-y AS (SELECT ((date_diff('month', first_month, last_month) - 11) / 12.0)::DOUBLE AS years
-      FROM bounds)
-SELECT region_code, region_name, years, yoy_growth_pct,
-       CASE WHEN years > 0 THEN
-         {_round('100 * (power(avg_load_last_12_mw / nullif(avg_load_first_12_mw, 0), 1.0 / years) - 1)', 2)}
-       END AS cagr_pct
-FROM growth, y"""
-
-INCOMPLETE_MONTHS = f"""WITH {GOLD_CTES},
-pm AS (SELECT region_code, month_utc, sum(hours_ok) AS hours FROM closed GROUP BY ALL),
-span AS (SELECT region_code, min(month_utc) AS f, max(month_utc) AS l FROM pm GROUP BY 1),
-cal AS (SELECT region_code, CAST(unnest(generate_series(f, l, INTERVAL 1 MONTH)) AS DATE)
-          AS month_utc FROM span),
-j AS (SELECT c.region_code, c.month_utc, coalesce(pm.hours, 0)::BIGINT AS hours_ok
-      FROM cal c LEFT JOIN pm USING (region_code, month_utc))
-SELECT region_code, month_utc, hours_ok,
-       {_round('hours_ok / (day(last_day(month_utc)) * 24)', 4)} AS completeness
-FROM j WHERE {_round('hours_ok / (day(last_day(month_utc)) * 24)', 4)} < 0.9"""
-
-ANNUAL_LOAD_GROWTH = f"""WITH {GOLD_CTES},
-y AS (SELECT region_code, year(month_utc) AS year, sum(energy_mwh) AS e,
-             sum(hours_ok)::BIGINT AS hours_ok, count(DISTINCT month_utc)::BIGINT AS months
-      FROM closed GROUP BY ALL),
-l AS (SELECT *, e / nullif(hours_ok, 0) AS avg_load_mw FROM y)
-SELECT region_code, CAST(year AS INTEGER) AS year, months, hours_ok, avg_load_mw,
-       CASE WHEN lag(year) OVER w = year - 1 THEN
-         {_round('100 * (avg_load_mw / nullif(lag(avg_load_mw) OVER w, 0) - 1)', 2)} END
-         AS change_pct
-FROM l WINDOW w AS (PARTITION BY region_code ORDER BY year)"""
-
-HOUR_OF_DAY_PROFILE = f"""WITH {GOLD_CTES},
-p AS (SELECT region_code, CAST(floor(epoch(hour_utc) / 3600) % 24 AS INTEGER) AS hour_of_day,
-             avg(demand_mwh) AS avg_load_mw, count(*)::BIGINT AS hours
-      FROM usable GROUP BY ALL),
-m AS (SELECT region_code, avg(demand_mwh) AS mean FROM usable GROUP BY 1)
-SELECT p.region_code, p.hour_of_day, p.avg_load_mw, p.hours,
-       {_round('p.avg_load_mw / m.mean', 4)} AS relative_load
-FROM p JOIN m USING (region_code)"""
-
-LOAD_FACTOR_BY_MONTH = f"""WITH {GOLD_CTES}
-SELECT region_code, region_name, month_utc, avg_load_mw, peak_load_mw,
-       {_round('avg_load_mw / nullif(peak_load_mw, 0)', 4)} AS load_factor
-FROM monthly"""
-
-WEEKDAY_WEEKEND_LOAD = f"""WITH {GOLD_CTES},
-u AS (SELECT *, dayofweek(CAST(hour_utc AT TIME ZONE 'UTC' AS DATE)) IN (0, 6) AS weekend,
-             CAST(date_trunc('month', hour_utc AT TIME ZONE 'UTC') AS DATE) AS month_utc
-      FROM usable),
-a AS (SELECT region_code, month_utc,
-             avg(demand_mwh) FILTER (WHERE NOT weekend) AS avg_weekday_mw,
-             avg(demand_mwh) FILTER (WHERE weekend) AS avg_weekend_mw,
-             (count(*) FILTER (WHERE NOT weekend))::BIGINT AS weekday_hours,
-             (count(*) FILTER (WHERE weekend))::BIGINT AS weekend_hours
-      FROM u GROUP BY region_code, month_utc)
-SELECT *, {_round('avg_weekend_mw / nullif(avg_weekday_mw, 0)', 4)} AS weekend_ratio FROM a"""
-
-# Forecast back-test with 20 good hours per day and a 90-day window.
-FORECAST_CTES = f"""{GOLD_CTES},
-eligible AS (SELECT * FROM daily WHERE hours_ok >= 20),
-predictions AS (
-  SELECT *,
-    lag(avg_load_mw, 1) OVER w AS pred_yesterday,
-    lag(avg_load_mw, 7) OVER w AS pred_last_week,
-    avg(avg_load_mw) OVER (w ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS pred_ma7
-  FROM eligible
-  WINDOW w AS (PARTITION BY region_code ORDER BY day_utc, region_name NULLS FIRST)
-),
-win AS (
-  SELECT p.* FROM predictions p
-  WHERE p.day_utc > (SELECT max(day_utc) FROM eligible) - 90
-),
-errs AS (
-  SELECT region_code, region_name, day_utc, avg_load_mw AS actual_mw, method, prediction_mw,
-         abs(avg_load_mw - prediction_mw) AS abs_error_mw,
-         abs(avg_load_mw - prediction_mw) / avg_load_mw AS abs_pct_error
-  FROM (SELECT *, unnest(['yesterday', 'last_week', 'ma7']) AS method,
-               unnest([pred_yesterday, pred_last_week, pred_ma7]) AS prediction_mw FROM win)
-  WHERE prediction_mw IS NOT NULL AND avg_load_mw > 0
-),
-scores AS (
-  SELECT region_code, region_name, method,
-         {_round('100 * avg(abs_pct_error)', 2)} AS mape_pct,
-         {_round('avg(abs_error_mw)', 1)} AS mae_mw, count(*)::BIGINT AS days_scored
-  FROM errs GROUP BY region_code, region_name, method
-),
-winners AS (
-  SELECT region_code, region_name, method, mape_pct, mae_mw FROM (
-    SELECT *, min(mape_pct) OVER (PARTITION BY region_code) AS best FROM scores)
-  WHERE mape_pct = best
-)"""
-
-ELIGIBLE_DAYS = f"WITH {FORECAST_CTES} SELECT * FROM eligible"
-HISTORY_SUMMARY = f"""WITH {FORECAST_CTES}
-SELECT count(*)::BIGINT AS days, max(day_utc) AS latest_day FROM eligible"""
-LATEST_DAYS = f"""WITH {FORECAST_CTES}
-SELECT * FROM eligible ORDER BY day_utc DESC, region_code, region_name LIMIT 5"""
-BASELINE_PREDICTIONS = f"WITH {FORECAST_CTES} SELECT * FROM predictions"
-CALENDAR_BASELINE_PREDICTIONS = f"""WITH {FORECAST_CTES}
-SELECT e.*,
-  (SELECT avg(x.avg_load_mw) FROM eligible x
-   WHERE x.region_code = e.region_code AND x.day_utc = e.day_utc - 1) AS pred_yesterday,
-  (SELECT avg(x.avg_load_mw) FROM eligible x
-   WHERE x.region_code = e.region_code AND x.day_utc = e.day_utc - 7) AS pred_last_week,
-  (SELECT avg(x.avg_load_mw) FROM eligible x
-   WHERE x.region_code = e.region_code AND x.day_utc BETWEEN e.day_utc - 7 AND e.day_utc - 1)
-   AS pred_ma7
-FROM eligible e"""
-EVALUATION_WINDOW = f"WITH {FORECAST_CTES} SELECT * FROM win"
-FORECAST_ERRORS_LONG = f"WITH {FORECAST_CTES} SELECT * FROM errs"
-BUILD_FORECAST_EVAL = f"WITH {FORECAST_CTES} SELECT * FROM scores"
-FORECAST_WINNERS = f"WITH {FORECAST_CTES} SELECT * FROM winners"
-MAE_WINNERS = f"""WITH {FORECAST_CTES}
-SELECT region_code, region_name, method, mape_pct, mae_mw FROM (
-  SELECT *, min(mae_mw) OVER (PARTITION BY region_code) AS best FROM scores)
-WHERE mae_mw = best"""
-METHOD_WINS = f"""WITH {FORECAST_CTES}
-SELECT method, count(*)::BIGINT AS regions_won FROM winners GROUP BY method
-ORDER BY regions_won DESC, method"""
-METHOD_SUMMARY = f"""WITH {FORECAST_CTES}
-SELECT method, {_round('avg(mape_pct)', 2)} AS avg_mape_pct,
-       min(mape_pct) AS best_region_mape_pct, max(mape_pct) AS worst_region_mape_pct
-FROM scores GROUP BY method ORDER BY avg_mape_pct NULLS FIRST, method"""
-WINNER_MARGIN = f"""WITH {FORECAST_CTES},
-r AS (SELECT *, row_number() OVER (PARTITION BY region_code
-        ORDER BY mape_pct NULLS FIRST, method, region_name NULLS FIRST) AS rn FROM scores)
-SELECT region_code, max(method) FILTER (WHERE rn = 1) AS method,
-       max(mape_pct) FILTER (WHERE rn = 1) AS mape_pct,
-       max(method) FILTER (WHERE rn = 2) AS runner_up,
-       {_round('max(mape_pct) FILTER (WHERE rn = 2) - max(mape_pct) FILTER (WHERE rn = 1)', 2)}
-         AS gap_pts
-FROM r GROUP BY region_code"""
-FORECAST_SCOREBOARD = f"""WITH {FORECAST_CTES}
-SELECT * FROM scores ORDER BY region_code, mape_pct NULLS FIRST, method, region_name"""
-FORECAST_EXTREMES = f"""WITH {FORECAST_CTES},
-b AS (SELECT region_code, arg_min(method, (mape_pct, method)) AS method,
-             min(mape_pct) AS mape_pct FROM winners GROUP BY region_code)
-SELECT * FROM (
-  SELECT 'hardest' AS side, CAST(row_number() OVER (ORDER BY mape_pct DESC NULLS LAST,
-         region_code) AS INTEGER) AS position, region_code, method, mape_pct FROM b)
-WHERE position <= 1
-UNION ALL
-SELECT * FROM (
-  SELECT 'easiest' AS side, CAST(row_number() OVER (ORDER BY mape_pct ASC NULLS LAST,
-         region_code) AS INTEGER) AS position, region_code, method, mape_pct FROM b)
-WHERE position <= 1"""
-
 # Landing files and the fetch log.
 LANDING_INVENTORY = """SELECT path, regexp_extract(path, '([^/]*)$', 1) AS file_name,
        count(*)::BIGINT AS lines, sum(octet_length(encode(line)) + 1)::BIGINT AS bytes,
@@ -521,52 +153,13 @@ SELECT coalesce(l.run_id, e.run_id) AS run_id, coalesce(l.region, e.region) AS r
 FROM landed l FULL JOIN e ON l.run_id = e.run_id AND l.region = e.region"""
 
 REFERENCE_SQL = {
-    "build_silver": BUILD_SILVER,
     "invalid_period_rows": INVALID_PERIOD_ROWS,
-    "cleaning_audit": CLEANING_AUDIT,
-    "flag_counts": FLAG_COUNTS,
-    "flagged_sample": FLAGGED_SAMPLE,
-    "build_coverage": BUILD_COVERAGE,
-    "coverage_report": COVERAGE_REPORT,
-    "missing_hour_ranges": MISSING_HOUR_RANGES,
-    "region_quality_scorecard": REGION_QUALITY_SCORECARD,
     "duplicate_deliveries": DUPLICATE_DELIVERIES,
     "region_name_changes": REGION_NAME_CHANGES,
     "ingest_lag_profile": INGEST_LAG_PROFILE,
     "landing_profile": LANDING_PROFILE,
     "rescue_audit": RESCUE_AUDIT,
     "rescued_sample": RESCUED_SAMPLE,
-    "build_daily": BUILD_DAILY,
-    "build_monthly": BUILD_MONTHLY,
-    "daily_trend": DAILY_TREND,
-    "closed_months": CLOSED_MONTHS,
-    "month_bounds": MONTH_BOUNDS,
-    "growth_windows": GROWTH_WINDOWS,
-    "build_growth": BUILD_GROWTH,
-    "growth_leaderboard": GROWTH_LEADERBOARD,
-    "growth_extremes": GROWTH_EXTREMES,
-    "compare_to_total": COMPARE_TO_TOTAL,
-    "growth_with_derived_years": GROWTH_WITH_DERIVED_YEARS,
-    "incomplete_months": INCOMPLETE_MONTHS,
-    "annual_load_growth": ANNUAL_LOAD_GROWTH,
-    "load_factor_by_month": LOAD_FACTOR_BY_MONTH,
-    "weekday_weekend_load": WEEKDAY_WEEKEND_LOAD,
-    "hour_of_day_profile": HOUR_OF_DAY_PROFILE,
-    "eligible_days": ELIGIBLE_DAYS,
-    "history_summary": HISTORY_SUMMARY,
-    "latest_days": LATEST_DAYS,
-    "baseline_predictions": BASELINE_PREDICTIONS,
-    "calendar_baseline_predictions": CALENDAR_BASELINE_PREDICTIONS,
-    "evaluation_window": EVALUATION_WINDOW,
-    "forecast_errors_long": FORECAST_ERRORS_LONG,
-    "build_forecast_eval": BUILD_FORECAST_EVAL,
-    "forecast_winners": FORECAST_WINNERS,
-    "mae_winners": MAE_WINNERS,
-    "method_wins": METHOD_WINS,
-    "method_summary": METHOD_SUMMARY,
-    "winner_margin": WINNER_MARGIN,
-    "forecast_scoreboard": FORECAST_SCOREBOARD,
-    "forecast_extremes": FORECAST_EXTREMES,
     "landing_inventory": LANDING_INVENTORY,
     "fetch_retry_summary": FETCH_RETRY_SUMMARY,
     "short_fetch_pages": SHORT_FETCH_PAGES,

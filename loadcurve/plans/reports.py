@@ -5,24 +5,31 @@
 ``fetch_manifests`` and ``fetch_pages`` (the fetcher's manifests and request
 log).  Each function reads what it needs and returns a lazy DataFrame.
 
+The ``build_`` functions store their table, replacing its last version, and
+return a scan of it.  Tables of one input folder share a database.
+
 Clock values are fixed from the data so reruns agree: the as-of date is the
 UTC date of the newest load in bronze, and the load time stamped on a
-rebuilt bronze layer is the start of the day after the newest fetch.
+rebuilt bronze layer is the start of the day after the newest fetch.  Reports
+that depend on the as-of date take another one as ``as_of``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.functions.expressions import utc_day
+from loadcurve.functions.jsonline import RECORD_COLUMNS, decode_json_line
 from loadcurve.operators import audit, clean, fetch, forecast, growth, quality, rollup
 from loadcurve.plans import incremental, layers
-from loadcurve.session import scratch_path
-from loadcurve.sources import landing
+from loadcurve.session import materialize, scratch_path
+from loadcurve.sources import landing, paged_api, tables
+from loadcurve.streaming import bronze as bronze_stream
 from loadcurve.streaming import daily as daily_stream
 from loadcurve.streaming import latest as latest_stream
 
@@ -54,6 +61,18 @@ def fetch_day_after(manifests: DataFrame) -> dt.datetime:
     return dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
 
 
+def database_of(spark: SparkSession, tables_dir: str) -> str:
+    """The database that holds what is built from ``tables_dir``, created if absent."""
+    database = f"loadcurve_{hashlib.sha256(tables_dir.encode()).hexdigest()[:12]}"
+    if not spark.catalog.databaseExists(database):
+        tables.ensure_database(spark, database, scratch_path(spark, database))
+    return database
+
+
+def _stored(df: DataFrame, tables_dir: str, layer: str) -> DataFrame:
+    return layers.store_layer(df, database_of(df.sparkSession, tables_dir), layer)
+
+
 # Silver and the layers above it.
 
 def silver(spark, tables_dir):
@@ -68,15 +87,14 @@ def _monthly(spark, tables_dir):
     return rollup.monthly_rollup(clean.usable_readings(silver(spark, tables_dir)))
 
 
-def _closed(spark, tables_dir):
-    b = bronze(spark, tables_dir)
-    return growth.closed_months(
-        rollup.monthly_rollup(clean.usable_readings(clean.build_silver(b))),
-        latest_load_date(b))
+def _closed(spark, tables_dir, as_of=None):
+    # Several branches of the growth queries read the months: one row per region and month.
+    monthly = materialize(_monthly(spark, tables_dir))
+    return growth.closed_months(monthly, as_of or latest_load_date(bronze(spark, tables_dir)))
 
 
-def _growth(spark, tables_dir):
-    return growth.build_growth(_closed(spark, tables_dir))
+def _growth(spark, tables_dir, as_of=None):
+    return growth.build_growth(_closed(spark, tables_dir, as_of))
 
 
 def _eligible(spark, tables_dir):
@@ -92,7 +110,7 @@ def _window(spark, tables_dir):
 
 
 def _scores(spark, tables_dir):
-    return forecast.forecast_scores(forecast.forecast_errors(_window(spark, tables_dir)))
+    return materialize(forecast.forecast_scores(forecast.forecast_errors(_window(spark, tables_dir))))
 
 
 def _winners(spark, tables_dir):
@@ -120,11 +138,12 @@ def rescued_fields_by_file(spark, tables_dir):
 # Cleaning and quality.
 
 def invalid_period_rows(spark, tables_dir):
-    return clean.invalid_period_rows(bronze(spark, tables_dir))
+    return layers.store_quarantine(bronze(spark, tables_dir), database_of(spark, tables_dir))
 
 
 def build_silver(spark, tables_dir):
-    return silver(spark, tables_dir)
+    invalid_period_rows(spark, tables_dir)
+    return _stored(silver(spark, tables_dir), tables_dir, "silver")
 
 
 def approx_positive_median(spark, tables_dir):
@@ -146,15 +165,15 @@ def flagged_sample(spark, tables_dir):
 
 
 def build_coverage(spark, tables_dir):
-    return quality.hourly_coverage(silver(spark, tables_dir))
+    return _stored(quality.hourly_coverage(silver(spark, tables_dir)), tables_dir, "coverage")
 
 
 def coverage_report(spark, tables_dir):
-    return quality.coverage_report(build_coverage(spark, tables_dir))
+    return quality.coverage_report(quality.hourly_coverage(silver(spark, tables_dir)))
 
 
 def missing_hour_ranges(spark, tables_dir):
-    return quality.missing_hour_ranges(silver(spark, tables_dir))
+    return quality.missing_hour_ranges(clean.typed_readings(bronze(spark, tables_dir)))
 
 
 def region_quality_scorecard(spark, tables_dir):
@@ -178,11 +197,11 @@ def ingest_lag_profile(spark, tables_dir):
 # Gold rollups and growth.
 
 def build_daily(spark, tables_dir):
-    return _daily(spark, tables_dir)
+    return _stored(_daily(spark, tables_dir), tables_dir, "daily")
 
 
 def build_monthly(spark, tables_dir):
-    return _monthly(spark, tables_dir)
+    return _stored(_monthly(spark, tables_dir), tables_dir, "monthly")
 
 
 def daily_trend(spark, tables_dir):
@@ -201,24 +220,24 @@ def growth_windows(spark, tables_dir):
     return growth.growth_windows(_closed(spark, tables_dir))
 
 
-def build_growth(spark, tables_dir):
-    return _growth(spark, tables_dir)
+def build_growth(spark, tables_dir, as_of=None):
+    return _stored(_growth(spark, tables_dir, as_of), tables_dir, "growth")
 
 
-def growth_leaderboard(spark, tables_dir):
-    return growth.growth_leaderboard(_growth(spark, tables_dir))
+def growth_leaderboard(spark, tables_dir, as_of=None):
+    return growth.growth_leaderboard(_growth(spark, tables_dir, as_of))
 
 
-def growth_extremes(spark, tables_dir):
-    return growth.growth_extremes(_growth(spark, tables_dir))
+def growth_extremes(spark, tables_dir, as_of=None, k=3):
+    return growth.growth_extremes(materialize(_growth(spark, tables_dir, as_of)), k)
 
 
-def compare_to_total(spark, tables_dir):
-    return growth.compare_to_total(_growth(spark, tables_dir))
+def compare_to_total(spark, tables_dir, as_of=None):
+    return growth.compare_to_total(materialize(_growth(spark, tables_dir, as_of)))
 
 
-def growth_with_derived_years(spark, tables_dir):
-    closed = _closed(spark, tables_dir)
+def growth_with_derived_years(spark, tables_dir, as_of=None):
+    closed = _closed(spark, tables_dir, as_of)
     return growth.growth_with_derived_years(growth.build_growth(closed),
                                             growth.month_bounds(closed))
 
@@ -243,6 +262,14 @@ def hour_of_day_profile(spark, tables_dir):
     return rollup.hour_of_day_profile(clean.usable_readings(silver(spark, tables_dir)))
 
 
+def baseload_growth(spark, tables_dir, min_hours=20, as_of=None):
+    """Whether each region's daily floor grows faster than its peak."""
+    b = bronze(spark, tables_dir)
+    usable = clean.usable_readings(clean.build_silver(b))
+    closed = growth.closed_months(rollup.monthly_rollup(usable), as_of or latest_load_date(b))
+    return growth.baseload_growth(usable, growth.month_bounds(closed), min_hours)
+
+
 # Forecasts.
 
 def eligible_days(spark, tables_dir):
@@ -274,7 +301,7 @@ def forecast_errors_long(spark, tables_dir):
 
 
 def build_forecast_eval(spark, tables_dir):
-    return _scores(spark, tables_dir)
+    return _stored(_scores(spark, tables_dir), tables_dir, "forecast_eval")
 
 
 def forecast_winners(spark, tables_dir):
@@ -305,11 +332,19 @@ def forecast_extremes(spark, tables_dir):
     return forecast.forecast_extremes(_winners(spark, tables_dir))
 
 
+def next_day_forecast(spark, tables_dir):
+    """Each region's load on the day after its newest, by its best baseline."""
+    eligible = materialize(_eligible(spark, tables_dir))
+    window = forecast.evaluation_window(forecast.lag_baselines(eligible))
+    return forecast.next_day_forecast(eligible, forecast.forecast_scores(forecast.forecast_errors(window)))
+
+
 # Landing files and the fetch log.
 
 def build_bronze(spark, tables_dir):
-    return landing.bronze_from_lines(load(spark, tables_dir, LINES_TABLE),
+    rows = landing.bronze_from_lines(load(spark, tables_dir, LINES_TABLE),
                                      fetch_day_after(load(spark, tables_dir, MANIFEST_TABLE)))
+    return _stored(rows, tables_dir, "bronze")
 
 
 def landing_inventory(spark, tables_dir):
@@ -345,20 +380,37 @@ def fetch_retry_summary(spark, tables_dir):
     return fetch.fetch_retry_summary(load(spark, tables_dir, PAGES_TABLE))
 
 
-# Whole job, incremental merge and streams.  Each run writes under a new
-# folder of the cluster's checkpoint location.
+def land_fetched_pages(spark, tables_dir):
+    """Every kept record of the request log, landed as files and read back."""
+    root = scratch_path(spark, "landing")
+    paged_api.land_records(load(spark, tables_dir, PAGES_TABLE), root, partial=True)
+    lines = landing.region_lines(landing.read_landing_folder(spark, root))
+    parts = F.split("path", "/")
+    return lines.withColumn("_d", decode_json_line("line")).select(
+        F.element_at(parts, -2).alias("run_id"),
+        F.regexp_extract(F.element_at(parts, -1), landing.REGION_FILE_CODE, 1).alias("region"), "line_no",
+        *(F.col(f"_d.{c}").alias(c) for c in RECORD_COLUMNS))
 
-def _database(spark, name: str) -> tuple[str, str]:
-    location = scratch_path(spark, name)
-    return f"{name}_{location.rsplit('-', 1)[-1]}", location
 
+def fetch_to_bronze(spark, tables_dir):
+    """From the request log to bronze: complete regions landed, loaded and reconciled."""
+    pages = load(spark, tables_dir, PAGES_TABLE)
+    root = scratch_path(spark, "landing")
+    paged_api.land_records(pages, root)
+    rows = landing.bronze_from_lines(landing.read_landing_folder(spark, root),
+                                     pages.agg(F.max("requested_at")).first()[0])
+    stored = tables.replace_table(rows, database_of(spark, tables_dir), "bronze_fetched_demand",
+                                  "Bronze rows of the regions that a fetch got in full")
+    return fetch.fetch_outcome(pages, stored)
+
+
+# Whole job, incremental merge and streams.
 
 def refresh_all_layers(spark, tables_dir):
     """Landed lines to forecast scores, all seven tables, clock values fixed
     from the fetch manifests."""
     ingested_at = fetch_day_after(load(spark, tables_dir, MANIFEST_TABLE))
-    database, location = _database(spark, "loadcurve_refresh")
-    return layers.run_layers(spark, database, run_tag="refresh", location=location,
+    return layers.run_layers(spark, database_of(spark, tables_dir), run_tag=str(ingested_at.date()),
                              lines=load(spark, tables_dir, LINES_TABLE),
                              ingested_at=ingested_at, as_of=ingested_at.date())
 
@@ -368,31 +420,45 @@ def resume_from_bronze(spark, tables_dir):
     daily table and resumed at the first layer it had not written."""
     b = bronze(spark, tables_dir)
     as_of = latest_load_date(b)
-    database, location = _database(spark, "loadcurve_resume")
-    layers.run_layers(spark, database, run_tag="resume", location=location, bronze=b, as_of=as_of,
-            start="silver", stop_after="daily")
-    return layers.run_layers(spark, database, run_tag="resume", location=location, bronze=b,
-                             as_of=as_of, start="auto")
+    database, run = database_of(spark, tables_dir), f"resumed-{os.urandom(6).hex()}"
+    layers.run_layers(spark, database, run_tag=run, bronze=b, as_of=as_of, start="silver",
+                      stop_after="daily")
+    return layers.run_layers(spark, database, run_tag=run, bronze=b, as_of=as_of, start="auto")
+
 
+def upsert_silver_hours(spark, tables_dir, cutoff: dt.datetime | None = None):
+    """Silver built from the loads up to ``cutoff``, then merged one load at a time.
 
-def upsert_silver_hours(spark, tables_dir):
-    """Silver built from the first load, then merged one load at a time."""
+    ``cutoff`` is the first load time unless given.  Bronze is first split by
+    load, so each merge reads only its own rows.
+    """
     b = bronze(spark, tables_dir)
-    loads = [r[0] for r in b.select("_ingested_at").distinct().orderBy("_ingested_at").collect()]
     path = scratch_path(spark, "silver_upsert")
+    # Whole microseconds, since a local clock time can stand for two instants.
+    split = b.withColumn("_load", F.unix_micros("_ingested_at"))
+    split.write.partitionBy("_load").parquet(f"{path}/loads")
+    stored = spark.read.schema(split.schema).parquet(f"{path}/loads")
+    loads = sorted(row[0] for row in split.select("_load").distinct().collect())
     if not loads:
         return clean.build_silver(b)
-    incremental.initial_silver(spark, b.where(F.col("_ingested_at") <= F.lit(loads[0])), path)
-    for loaded_at in loads[1:]:
-        incremental.merge_batch(spark, path, b.where(F.col("_ingested_at") == F.lit(loaded_at)))
-    return incremental.read_silver(spark, path)
+    first = loads[0]
+    if cutoff is not None:
+        cutoff = cutoff if cutoff.tzinfo else cutoff.replace(tzinfo=dt.timezone.utc)
+        first = (cutoff - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    incremental.initial_silver(spark, stored.where(F.col("_load") <= first).drop("_load"), f"{path}/silver")
+    for load_time in (load_time for load_time in loads if load_time > first):
+        incremental.merge_batch(spark, f"{path}/silver", stored.where(F.col("_load") == load_time).drop("_load"))
+    return incremental.read_silver(spark, f"{path}/silver")
 
 
 def _bronze_stream(spark, tables_dir):
-    schema = bronze(spark, tables_dir).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{BRONZE_TABLE}.parquet")
-            .parquet(tables_dir))
+    """The stored bronze table as a stream, whether it is one file or a folder of them."""
+    table = bronze(spark, tables_dir)
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", bronze_stream.MAX_FILE_AGE)
+    first = table.select("_metadata.file_name").first()
+    if first and first[0] == f"{BRONZE_TABLE}.parquet":
+        return reader.option("pathGlobFilter", f"{BRONZE_TABLE}.parquet").parquet(tables_dir)
+    return reader.parquet(f"{tables_dir}/{BRONZE_TABLE}.parquet")
 
 
 def stream_latest_readings(spark, tables_dir):

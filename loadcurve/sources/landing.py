@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcurve.functions.expressions import file_name
@@ -26,16 +26,19 @@ BRONZE_COLUMNS = (*RECORD_COLUMNS, "_rescued_data", "_source_file", "_ingested_a
 
 
 def ingest_time(ingested_at: dt.datetime | str | Column | None) -> Column:
-    """Load time as a column; None stamps the query's start time."""
+    """Load time as a column; None stamps the query's start time.
+
+    Text and datetimes without a zone are UTC, whatever the session's zone.
+    """
     if ingested_at is None:
         return F.current_timestamp()
     if isinstance(ingested_at, Column):
         return ingested_at.cast("timestamp")
-    if isinstance(ingested_at, dt.datetime):
-        if ingested_at.tzinfo is None:
-            ingested_at = ingested_at.replace(tzinfo=dt.timezone.utc)
-        return F.lit(ingested_at.isoformat()).cast("timestamp")
-    return F.lit(str(ingested_at)).cast("timestamp")
+    if isinstance(ingested_at, str):
+        ingested_at = dt.datetime.fromisoformat(ingested_at)
+    if ingested_at.tzinfo is None:
+        ingested_at = ingested_at.replace(tzinfo=dt.timezone.utc)
+    return F.lit(ingested_at.isoformat()).cast("timestamp")
 
 
 def is_region_file(path: Column | str) -> Column:
@@ -103,11 +106,15 @@ def malformed_landing_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every file under ``folder`` as (path, line).
+    """Read every file under ``folder`` as (path, line_no, line).
 
     Lines are split on newline only, so a trailing carriage return stays in
-    the line as it does in the file.
+    the line as it does in the file.  They are numbered from 1 per file, by
+    the file's blocks and then by the order within a block.
     """
-    return (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
-            .text(folder)
-            .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")))
+    read = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+            .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"),
+                    F.col("_metadata.file_block_start").alias("_block"),
+                    F.monotonically_increasing_id().alias("_row")))
+    order = Window.partitionBy("path").orderBy("_block", "_row")
+    return read.select("path", F.row_number().over(order).cast("long").alias("line_no"), "line")

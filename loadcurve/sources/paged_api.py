@@ -3,8 +3,8 @@
 The source is a Spark Python data source (``spark.read.format("paged_api")``)
 with one input partition per region, so regions are fetched in parallel by
 the executors while the pages of one region are read in order, oldest first.
-Each region is paged by offset and length until the total the API reported
-on the first page is reached or a page comes back empty.  A request that
+Each region is paged by offset and length until the total the API last
+reported is reached or a page comes back empty.  A request that
 fails with a rate limit (429), a server error (500, 502, 503, 504) or no
 response at all (recorded as 599) is retried up to five attempts, waiting 5,
 10, 20 and 40 seconds; any other failure, such as 403, ends that region.
@@ -23,6 +23,7 @@ body)``; the default speaks HTTP.  Bind a transport, a clock and a sleep with
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import hashlib
 import json
@@ -139,11 +140,9 @@ def fetch_region(region: str, *, run_id: str, url: str, series: str, start: str,
                 reported = response.get("total")
                 yield (rid, run_id, region, offset, page_size, attempt, at, status,
                        None if reported is None else str(reported), _records(data))
-                if total is None:
-                    try:
-                        total = int(str(reported))
-                    except ValueError:
-                        total = None
+                # Read again on every page, as records may be published meanwhile.
+                with contextlib.suppress(ValueError):
+                    total = int(str(reported))
                 break
             yield (rid, run_id, region, offset, page_size, attempt, at, status, None, None)
             if status not in RETRYABLE and status != NO_RESPONSE:
@@ -255,7 +254,9 @@ def landed_lines(log: DataFrame, landing_root: str) -> DataFrame:
     starts = taken.withColumn("_first", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     records = starts.select("run_id", "respondent", "_first",
                             F.posexplode("data").alias("_pos", "_r"))
-    line = F.to_json(F.col("_r"), {"ignoreNullFields": "false"})
+    # A null record is landed as a record without values.
+    line = F.coalesce(F.to_json(F.col("_r"), {"ignoreNullFields": "false"}),
+                      F.lit(json.dumps(dict.fromkeys(RECORD_KEYS))))
     path = F.concat(F.lit(landing_root.rstrip("/") + "/"), F.col("run_id"),
                     F.lit("/region_demand_"), F.col("respondent"), F.lit(".json"))
     return records.select(path.alias("path"),
@@ -263,20 +264,53 @@ def landed_lines(log: DataFrame, landing_root: str) -> DataFrame:
                           line.alias("line"))
 
 
-def land_records(log: DataFrame, landing_root: str) -> None:
-    """Write the kept records as JSON Lines, one folder per run and region
-    (``<root>/<run_id>/region=<code>/``), replacing that region's earlier
-    output only; Spark's commit protocol makes a failed run leave the
-    previous files in place."""
-    from loadcurve.operators.fetch import taken_pages
+def land_records(log: DataFrame, landing_root: str, partial: bool = False) -> None:
+    """Land what a fetch kept, as ``<root>/<run_id>/region_demand_<region>.json``.
 
-    taken = taken_pages(log)
-    lines = (taken.select("run_id", "respondent", "page_offset",
-                          F.posexplode("data").alias("_pos", "_r"))
-             .select("run_id", F.col("respondent").alias("region"), "page_offset", "_pos",
-                     F.to_json(F.col("_r"), {"ignoreNullFields": "false"}).alias("value")))
-    (lines.repartition("run_id", "region")
-     .sortWithinPartitions("run_id", "region", "page_offset", "_pos")
-     .select("run_id", "region", "value")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id", "region").text(landing_root))
+    Each file replaces the earlier one of its run and region, and is complete
+    when it appears.  A region with a page that never succeeded is left out
+    unless ``partial``; its earlier file stays.  Each run's ``manifest.json``
+    beside the files says what landed per region.
+    """
+    from loadcurve.operators.fetch import complete_regions, fetch_manifest
+
+    if not partial:
+        log = log.join(complete_regions(log), ["run_id", "respondent"], "left_semi")
+    lines = landed_lines(log, "").select(
+        F.split("path", "/")[1].alias("run_id"), F.substring_index("path", "/", -1).alias("file"),
+        "line_no", "line")
+    _write_files(lines, landing_root)
+    regions = F.sort_array(F.collect_list(F.struct(
+        "region", "rows", "api_total", "pages", "first_period", "last_period")))
+    manifest = (fetch_manifest(log).groupBy("run_id").agg(regions.alias("regions"), F.sum("rows").alias("total_rows"))
+                .select("run_id", F.lit("manifest.json").alias("file"), F.lit(1).alias("line_no"),
+                        F.to_json(F.struct("run_id", "total_rows", "regions"), {"ignoreNullFields": "false"})
+                        .alias("line")))
+    _write_files(manifest, landing_root)
+
+
+def _write_files(lines: DataFrame, root: str) -> None:
+    """Write ``(run_id, file, line_no, line)`` as the files ``<root>/<run_id>/<file>``.
+
+    Spark writes the files under a new staging folder; the driver then moves
+    each to its name, one file-system call per run and region.
+    """
+    spark = lines.sparkSession
+    staging = f"{root.rstrip('/')}/_staging-{os.urandom(6).hex()}"
+    (lines.repartition("run_id", "file").sortWithinPartitions("run_id", "file", "line_no")
+     .select("run_id", "file", F.col("line").alias("value"))
+     .write.partitionBy("run_id", "file").text(staging))
+    written = (spark.read.schema("value string, run_id string, file string").text(staging)
+               .select("run_id", "file", F.col("_metadata.file_path").alias("path")).distinct().collect())
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(staging)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    context = hadoop.FileContext.getFileContext(files.getUri(), spark._jsc.hadoopConfiguration())
+    # A rename that overwrites shows either the earlier file or the new one.
+    overwrite = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    overwrite[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    for row in written:
+        target = hadoop.Path(hadoop.Path(root, row.run_id), row.file)
+        files.mkdirs(target.getParent())
+        context.rename(hadoop.Path(spark._jvm.java.net.URI(row.path)), target, overwrite)
+    files.delete(folder, True)

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Endings of the names that a table's next and last version have meanwhile.
+STAGING, PREVIOUS = "__staging", "__previous"
+
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the namespace if it is absent."""
@@ -25,33 +28,46 @@ def replace_table(df: DataFrame, database: str, name: str, comment: str | None =
                   partition_by: list[str] | None = None) -> DataFrame:
     """Replace a table's rows, schema and comment; return a scan of it.
 
-    The new rows are written to a fresh table first and swapped in by name,
-    so the old version stays readable until the new one is complete, and a
-    table can be replaced from a query that reads it.
+    The new version is written under another name first, so a table can be
+    replaced from a query that reads it.  The old version keeps a name of its
+    own until the new one has taken its place; see :func:`recover_table` for
+    a job that stops in between.
     """
     spark = df.sparkSession
     ensure_database(spark, database)
-    target = qualified(database, name)
-    staging_name = f"{name}__staging"
-    staging = qualified(database, staging_name)
+    recover_table(spark, database, name)
+    target, staging, previous = (qualified(database, name + end) for end in ("", STAGING, PREVIOUS))
     spark.sql(f"DROP TABLE IF EXISTS {staging}")
     writer = df.write.format("parquet").mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(f"{database}.{staging_name}")
-    spark.sql(f"DROP TABLE IF EXISTS {target}")
+    writer.saveAsTable(f"{database}.{name}{STAGING}")
+    if table_exists(spark, database, name):
+        spark.sql(f"ALTER TABLE {target} RENAME TO {previous}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
     if comment:
         escaped = comment.replace("'", "\\'")
         spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ('comment' = '{escaped}')")
+    spark.sql(f"DROP TABLE IF EXISTS {previous}")
     return spark.table(target)
 
 
+def recover_table(spark: SparkSession, database: str, name: str) -> None:
+    """Finish or undo a replacement that stopped between its two renames."""
+    if table_exists(spark, database, name + PREVIOUS):
+        previous = qualified(database, name + PREVIOUS)
+        if table_exists(spark, database, name):
+            spark.sql(f"DROP TABLE {previous}")
+        else:
+            spark.sql(f"ALTER TABLE {previous} RENAME TO {qualified(database, name)}")
+
+
 def table_exists(spark: SparkSession, database: str, name: str) -> bool:
     return spark.catalog.tableExists(f"{database}.{name}")
 
 
 def read_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    recover_table(spark, database, name)
     return spark.table(qualified(database, name))
 
 

@@ -18,6 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from loadcurve.sources.landing import bronze_from_lines
 
 REGION_FILE_GLOB = "region_demand_*.json"
+# A file is taken however old it is compared with the newest one seen, so that
+# backfills and moves that keep file times are loaded.  Spark's default skips
+# files more than a week older.
+MAX_FILE_AGE = "36500d"
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
@@ -30,6 +34,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     reader = (spark.readStream.format("text")
               .option("lineSep", "\n")
               .option("recursiveFileLookup", "true")
+              .option("maxFileAge", MAX_FILE_AGE)
               .option("pathGlobFilter", file_glob))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -26,6 +26,7 @@ PERIODS = [
     ("20240101T05", False),
     ("2024-13-01T00", False),
     ("2024-00-10T00", False),
+    ("2024-07-15T21\n", False),
     ("", False),
     (None, False),
 ]
@@ -62,6 +63,7 @@ def test_hour_ignores_session_time_zone(spark):
     ("61234", 61234.0), (" 42 ", 42.0), ("\t7\r", 7.0), ("-5", -5.0), ("+3.5", 3.5),
     ("1e3", 1000.0), ("0", 0.0), ("n/a", None), ("", None), ("-", None), ("1,234", None),
     ("12d", None), ("0x10", None), ("Infinity", None), ("nan", None), (None, None),
+    ("5\u0085", None), ("5\u2028", None),
 ])
 def test_parse_number(spark, text, expected):
     r = spark.createDataFrame([(text,)], "v string").select(parse_number("v").alias("x")).first()

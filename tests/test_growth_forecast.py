@@ -1,5 +1,8 @@
 import calendar
 import datetime as dt
+import random
+
+from pyspark.sql import functions as F
 
 from loadcurve.operators import forecast, growth
 
@@ -115,3 +118,24 @@ def test_no_look_ahead(spark):
     a = forecast.lag_baselines(_days(spark, base)).where("day_utc < '2024-01-16'").collect()
     b = forecast.lag_baselines(_days(spark, changed)).where("day_utc < '2024-01-16'").collect()
     assert sorted(a) == sorted(b)
+
+
+def test_fractional_loads_in_any_order_get_a_rank(spark):
+    rng = random.Random(5)
+    rows = [(f"R{i}", "n", dt.date(2023 + m // 12, m % 12 + 1, 1), rng.random() * 1000, rng.random(), 1.0, 700, 1.0)
+            for i in range(60) for m in range(24)]
+    months = spark.createDataFrame(rows, "region_code string, region_name string, month_utc date, energy_mwh double, "
+                                   "avg_load_mw double, peak_load_mw double, hours_ok long, completeness double")
+    ranks = [r.yoy_rank for r in growth.build_growth(months.orderBy(F.rand())).collect()]
+    assert sorted(ranks) == list(range(1, 61))
+
+
+def test_floor_and_peak_growth(spark):
+    rows = [("R1", dt.datetime(year, month, day, hour, tzinfo=dt.timezone.utc), base + (10.0 if hour == 1 else 0.0))
+            for year, base in ((2023, 10.0), (2024, 15.0)) for month in range(1, 13) for day in (1, 2) for hour in range(3)]
+    usable = spark.createDataFrame(rows, "region_code string, hour_utc timestamp, demand_mwh double")
+    bounds = spark.createDataFrame([(dt.date(2023, 1, 1), dt.date(2024, 12, 1))], "first_month date, last_month date")
+    row = growth.baseload_growth(usable, bounds, min_hours=3).first()
+    assert (row.days_last_12, row.days_prior_12, row.floor_last_12_mw, row.peak_prior_12_mw) == (24, 24, 15.0, 20.0)
+    assert (row.floor_growth_pct, row.peak_growth_pct, row.gap_pts) == (50.0, 25.0, 25.0)
+    assert growth.baseload_growth(usable, bounds).count() == 0

@@ -1,5 +1,6 @@
 """Merges, streams and the layered job give the same tables as a full build."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 import compare
 from builders import T0, T1, bronze, dirty_day, reading
 from loadcurve.operators import clean, rollup
-from loadcurve.plans import incremental, layers
+from loadcurve.plans import incremental, layers, reports
 from loadcurve.sources import landing
 from loadcurve.streaming import bronze as bronze_stream
 from loadcurve.streaming import daily as daily_stream
@@ -116,3 +117,30 @@ def test_layers_resume_equals_full_run(spark, workdir):
     b = spark.table("lc_part.gold_region_daily").collect()
     assert sorted(a) == sorted(b)
     assert landing.bronze_from_lines(lines).count() == 48
+
+
+def test_stream_takes_files_dated_long_before_others(spark, workdir):
+    landing_dir, out, ck = (os.path.join(workdir, x) for x in ("landing", "bronze", "ck"))
+    _write_file(landing_dir, "region_demand_R1.json", [LINE.format(h=1, r="R1", v=1)])
+    bronze_stream.start_landing_to_bronze(spark, landing_dir, out, ck).awaitTermination()
+    _write_file(landing_dir, "region_demand_R2.json", [LINE.format(h=1, r="R2", v=1)])
+    past = os.path.getmtime(os.path.join(landing_dir, "region_demand_R1.json")) - 30 * 86400
+    os.utime(os.path.join(landing_dir, "region_demand_R2.json"), (past, past))
+    bronze_stream.start_landing_to_bronze(spark, landing_dir, out, ck).awaitTermination()
+    assert bronze_stream.read_bronze(spark, out).count() == 2
+
+
+def test_reports_over_a_table_of_many_files_and_loads_an_hour_apart(spark, workdir):
+    # In New York, 5:30 and 6:30 UTC on this day are both 1:30 on the clock.
+    loads = [dt.datetime(2025, 11, 2, hour, 30, tzinfo=dt.timezone.utc) for hour in (4, 5, 6)]
+    rows = [reading("2025-11-01T00", str(value), loaded=load) for value, load in zip((1, 2, 3), loads)]
+    rows += [reading("2025-11-01T01", "2", loaded=loads[1]), reading("2025-11-01T02", "3", loaded=loads[2])]
+    bronze(spark, rows).repartition(3).write.parquet(os.path.join(workdir, "grid_readings.parquet"))
+    want = {1: "3", 2: "2", 3: "3"}
+
+    def values(df):
+        return {i + 1: r.demand_raw for i, r in enumerate(df.orderBy("hour_utc").collect())}
+
+    assert values(reports.upsert_silver_hours(spark, workdir)) == want
+    assert values(reports.upsert_silver_hours(spark, workdir, cutoff=loads[1])) == want
+    assert values(reports.stream_latest_readings(spark, workdir)) == want

@@ -76,3 +76,24 @@ def test_bronze_skips_blank_lines_and_other_files(spark):
     assert inventory["region_demand_R1.json"].region == "R1"
     assert inventory["manifest.json"].is_region_file is False
     assert inventory["notes.txt"].bytes == len("checked") + 1
+
+
+def test_values_that_no_text_column_can_hold_are_rescued_whole(spark):
+    half_pair = '{"period": "2025-01-01T00", "value": "\\ud83d"}'
+    odd_key = '{"period": "2025-01-01T00", "\\ud83d": 1}'
+    deep = '{"period": "2025-01-01T00", "extra": ' + "[" * 900 + "]" * 900 + "}"
+    lines = [("/run/region_demand_R1.json", i, line) for i, line in enumerate([half_pair, odd_key, deep])]
+    rows = landing.bronze_from_lines(spark.createDataFrame(lines, "path string, line_no long, line string"), "2025-01-02")
+    got = [r._rescued_data for r in rows.collect()]
+    assert got[:2] == [half_pair, odd_key] and "[[[" in got[2]
+    assert landing.landing_schema_profile(spark.createDataFrame(lines, "path string, line_no long, line string")).count() > 0
+
+
+def test_load_time_is_utc_in_any_session(spark):
+    lines = spark.createDataFrame([("/run/region_demand_R1.json", 1, "{}")], "path string, line_no long, line string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = landing.bronze_from_lines(lines, "2026-06-16 00:00:00").selectExpr("unix_seconds(_ingested_at)").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row[0] == 1781568000

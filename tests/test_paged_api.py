@@ -1,12 +1,14 @@
 """The paged source against an in-process fake API (made up for the test)."""
 
+import os
 import sys
 
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from loadcurve.operators import fetch
-from loadcurve.sources import paged_api
+from loadcurve.session import materialize
+from loadcurve.sources import landing, paged_api
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -104,15 +106,35 @@ def test_data_source_fetches_regions_in_parallel(spark):
     assert '"value":"0"' in first and '"respondent-name":"Region"' in first
 
 
-def test_land_records_writes_one_folder_per_run_and_region(spark, workdir):
-    import os
-    source = paged_api.paged_api_source(transport=FakeApi(7), sleep=lambda s: None)
-    log = paged_api.fetch(spark, ["R1", "R2"], url="https://api.invalid/x", run_id="f1",
-                          source=source, start="2025-01-01T00", page_size=5, pause=0)
-    root = os.path.join(workdir, "landing")
-    paged_api.land_records(log, root)
-    paged_api.land_records(log, root)
-    back = spark.read.text(root)
-    assert back.count() == 14
-    assert sorted(r.region for r in back.select("region").distinct().collect()) == ["R1", "R2"]
-    assert back.where(F.col("value").contains('"value-units":"megawatthours"')).count() == 14
+def test_total_is_read_again_on_each_page():
+    api = FakeApi(10)
+
+    def growing(url, params, timeout):
+        api.total = 10 if params["offset"] == 0 else 14
+        return api(url, params, timeout)
+
+    assert records(run(growing)[0]) == 14
+
+
+def test_fetched_regions_land_load_and_reconcile(spark, workdir):
+    fails = FakeApi(7, failures={5: [403]})
+    api = FakeApi(7)
+
+    def both(url, params, timeout):
+        return (fails if params["facets[respondent][]"] == "R3" else api)(url, params, timeout)
+
+    source = paged_api.paged_api_source(transport=both, sleep=lambda s: None)
+    log = materialize(paged_api.fetch(spark, ["R1", "R2", "R3"], url="https://api.invalid/x", run_id="f1",
+                                      source=source, start="2025-01-01T00", page_size=5, pause=0))
+    paged_api.land_records(log, workdir)
+    paged_api.land_records(log, workdir)
+    assert sorted(name for name in os.listdir(os.path.join(workdir, "f1")) if name[0] != ".") == [
+        "manifest.json", "region_demand_R1.json", "region_demand_R2.json"]
+    lines = landing.read_landing_folder(spark, workdir)
+    assert [r.line_no for r in lines.where("path LIKE '%R1.json'").orderBy("line_no").collect()] == list(range(1, 8))
+    rows = landing.bronze_from_lines(lines, "2025-01-02")
+    got = {r.region: tuple(r)[2:] for r in fetch.fetch_outcome(log, rows).collect()}
+    assert got == {"R1": (True, 7, 7, 7, True), "R2": (True, 7, 7, 7, True), "R3": (False, 5, 0, 7, False)}
+    manifests = spark.read.json(os.path.join(workdir, "f1", "manifest.json"))
+    assert {(r.region, r.matches) for r in fetch.reconcile_manifest(lines, manifests).collect()} == {
+        ("R1", True), ("R2", True)}

@@ -1,59 +1,17 @@
-"""Every report against its DuckDB reference SQL, on two table sets: the odd
-tables (nulls, repeated rows and keys) and the 0.01 scale tables."""
-
-import math
+"""Reports on landed and fetched tables against their DuckDB reference SQL, on
+the odd tables (nulls, repeated rows and keys) and the 0.01 scale tables."""
 
 import pytest
 
 import compare
 from loadcurve.plans import reports
-from loadcurve.plans.reference_sql import POSITIVE_LOWER_MEDIAN, REFERENCE_SQL
-
-HEADLINE = ("build_silver", "build_coverage", "build_monthly", "growth_leaderboard",
-            "build_forecast_eval", "duplicate_deliveries", "fetch_manifest",
-            "reconcile_manifest")
-
-
-@pytest.fixture(scope="module")
-def odd(data_root):
-    return str(data_root / "odd")
-
-
-@pytest.fixture(scope="module")
-def sf001(data_root):
-    return str(data_root / "sf0.01")
+from loadcurve.plans.reference_sql import REFERENCE_SQL
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_report_matches_sql_on_odd_tables(spark, odd, name):
-    got = compare.spark_rows(getattr(reports, name)(spark, odd))
-    want = compare.duck_rows(compare.duck(odd), REFERENCE_SQL[name])
+def test_report_matches_sql(spark, data_root, folder, name):
+    tables_dir = str(data_root / folder)
+    got = compare.spark_rows(getattr(reports, name)(spark, tables_dir))
+    want = compare.duck_rows(compare.duck(tables_dir), REFERENCE_SQL[name])
     assert got == want, compare.diff(got, want)
-
-
-@pytest.mark.parametrize("name", HEADLINE)
-def test_report_matches_sql_at_scale_001(spark, sf001, name):
-    got = compare.spark_rows(getattr(reports, name)(spark, sf001))
-    want = compare.duck_rows(compare.duck(sf001), REFERENCE_SQL[name])
-    assert got == want, compare.diff(got, want)
-
-
-def test_approximate_median_is_close(spark, odd):
-    """The approximate median is an actual positive value whose positions
-    come within ceil(n / 10000) of the lower median's position."""
-    got = {r.region_code: r.median_mwh
-           for r in reports.approx_positive_median(spark, odd).collect()}
-    con = compare.duck(odd)
-    exact = dict(con.execute(POSITIVE_LOWER_MEDIAN).fetchall())
-    assert set(got) == set(exact)
-    silver = REFERENCE_SQL["build_silver"]
-    for key, value in got.items():
-        n, below, upto = con.execute(
-            f"SELECT count(*), count(*) FILTER (WHERE demand_mwh < ?), "
-            f"count(*) FILTER (WHERE demand_mwh <= ?) FROM ({silver}) "
-            f"WHERE region_code = ? AND demand_mwh > 0", [value, value, key]).fetchall()[0]
-        if math.isnan(value):
-            continue
-        target, tol = math.ceil(n / 2), math.ceil(n / 10000)
-        assert upto > below
-        assert below + 1 <= target + tol and upto >= target - tol

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 import compare
@@ -144,3 +145,18 @@ def test_reports_over_a_table_of_many_files_and_loads_an_hour_apart(spark, workd
     assert values(reports.upsert_silver_hours(spark, workdir)) == want
     assert values(reports.upsert_silver_hours(spark, workdir, cutoff=loads[1])) == want
     assert values(reports.stream_latest_readings(spark, workdir)) == want
+
+
+def test_merge_stopped_before_its_map_changes_nothing(spark, workdir, monkeypatch):
+    path = os.path.join(workdir, "silver")
+    incremental.initial_silver(spark, dirty_day(spark).limit(0), path)
+    incremental.merge_batch(spark, path, dirty_day(spark))
+    before = compare.spark_rows(incremental.read_silver(spark, path))
+    monkeypatch.setattr(incremental, "NO_BUCKET", None)  # the map can't be written now
+    with pytest.raises(Exception):
+        incremental.merge_batch(spark, path, _late_rows(spark))
+    assert compare.spark_rows(incremental.read_silver(spark, path)) == before
+    monkeypatch.undo()
+    incremental.merge_batch(spark, path, _late_rows(spark))
+    full = clean.build_silver(dirty_day(spark).unionByName(_late_rows(spark)))
+    assert compare.spark_rows(incremental.read_silver(spark, path)) == compare.spark_rows(full)

@@ -18,11 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcurve.llm.words import run_fingerprints, split_words, word_fingerprints
-from loadcurve.session import materialize
+from loadcurve.session import scratch_path
 
 DEPTHS = (1, 2, 4, 8)
 BIN_BITS = 12
@@ -122,15 +122,13 @@ def _unpack(row) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.frombuffer(row.docs, np.int64), sizes), np.frombuffer(row.starts, narrow)
 
 
-def repeat_starts(docs: DataFrame, length: int, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
-    """``(doc, starts)``: where runs of ``length`` words begin that also begin earlier.
+def repeat_starts(docs: DataFrame, length: int, plan: tuple[np.ndarray, np.ndarray], buckets: int) -> DataFrame:
+    """``(bucket, docs, sizes, starts)``: where runs of ``length`` words begin that also begin earlier.
 
     ``docs`` has ``doc`` and ``text``.  Earlier means in a text with a smaller
-    ``doc``, or before in the same text.  A text has several rows; ``starts``
-    packs 32-bit word positions.
+    ``doc``, or before in the same text.  A row packs what one group found
+    among the texts of one bucket, ``doc`` modulo ``buckets``.
     """
-    plan = plan_groups(prefix_counts(docs, length), group_suffixes)
-
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts = []
@@ -145,7 +143,9 @@ def repeat_starts(docs: DataFrame, length: int, group_suffixes: int = GROUP_SUFF
             doc, start, prints, group = map(np.concatenate, zip(*parts))
             rank = np.cumsum(np.concatenate([[0], doc[1:] != doc[:-1]]))
             known = _later(prints, rank << 32 | start)
-            rows = [_pack(doc[known], start[known]) | {"group": int(group[len(group) // 2]), "prints": None}] if known.any() else []
+            rows = []
+            if known.any():  # nothing left to search for, so any group may pass these on
+                rows.append(_pack(doc[known], start[known]) | {"group": int(group[len(group) // 2]), "prints": None})
             doc, start, prints, group = doc[~known], start[~known], prints[~known], group[~known]
             order = np.argsort(group, kind="stable")
             for part in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
@@ -164,34 +164,42 @@ def repeat_starts(docs: DataFrame, length: int, group_suffixes: int = GROUP_SUFF
             later = _later(prints, rank << 32 | start.astype(np.int64))
             found.append((doc[later], start[later], None))
         doc, start = (np.concatenate([part[i] for part in found]) for i in (0, 1))
-        order = np.argsort(doc, kind="stable")
-        doc, start = doc[order], start[order].astype(np.uint32)
-        bounds = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]])) if len(doc) else []
-        return pd.DataFrame({"doc": doc[bounds] if len(doc) else [],
-                             "starts": [part.tobytes() for part in np.split(start, bounds[1:])] if len(doc) else []})
+        bucket = doc % buckets
+        order = np.lexsort((start, doc, bucket))
+        doc, start, bucket = doc[order], start[order], bucket[order]
+        rows = [_pack(doc[part], start[part]) | {"bucket": int(bucket[part[0]])}
+                for part in np.split(np.arange(len(doc)), np.flatnonzero(np.diff(bucket)) + 1) if len(part)]
+        return pd.DataFrame(rows, columns=["bucket", "docs", "sizes", "starts"])
 
     dealt = docs.select("doc", "text").where("doc is not null and text is not null").mapInPandas(
         deal, "group long, prints binary, docs binary, sizes binary, starts binary")
-    return dealt.groupBy("group").applyInPandas(search, "doc long, starts binary")
+    return dealt.groupBy("group").applyInPandas(search, "bucket long, docs binary, sizes binary, starts binary")
 
 
-def _without(length: int) -> Column:
-    @F.pandas_udf("struct<n_words long, n_removed long, kept string>")
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, parts in zip(texts, starts):
-            words = split_words(text)
-            if parts is None or not len(parts):
-                rows.append((len(words), 0, b" ".join(words).decode()))
-                continue
-            begins = np.frombuffer(b"".join(parts), np.uint32)
-            begins = begins[begins + length <= len(words)]
-            edges = np.bincount(begins, minlength=len(words) + 1) - np.bincount(begins + length, minlength=len(words) + 1)
-            kept = np.flatnonzero(np.cumsum(edges)[:-1] == 0).tolist()
-            rows.append((len(words), len(words) - len(kept), b" ".join([words[i] for i in kept]).decode()))
-        return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
+def _cut(words: list[bytes], begins: np.ndarray, length: int) -> tuple[int, int, str]:
+    """Number of ``words``, how many go, and the text of the others."""
+    if not len(begins):
+        return len(words), 0, b" ".join(words).decode()
+    begins = np.unique(begins[begins + length <= len(words)]).astype(np.int64)
+    edges = np.bincount(begins, minlength=len(words) + 1) - np.bincount(begins + length, minlength=len(words) + 1)
+    kept = np.flatnonzero(np.cumsum(edges)[:-1] == 0).tolist()
+    return len(words), len(words) - len(kept), b" ".join([words[i] for i in kept]).decode()
+
 
-    return cut("text", "starts")
+def _stored(table: DataFrame) -> DataFrame:
+    """``table`` written to the shared folder and read again.
+
+    What was shuffled for it is removed when it is written, before the texts
+    are shuffled in their turn.
+    """
+    spark, setting = table.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, path = spark.conf.get(setting), scratch_path(table.sparkSession, "repeats")
+    spark.conf.set(setting, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def drop_repeats(docs: DataFrame, length: int = 20, key: str = "doc_id", text: str = "text",
@@ -205,7 +213,25 @@ def drop_repeats(docs: DataFrame, length: int = 20, key: str = "doc_id", text: s
     as one text; rows without a key keep all words and don't count as earlier.
     """
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    starts = materialize(repeat_starts(docs, length, group_suffixes).groupBy("doc")
-                         .agg(F.collect_list("starts").alias("starts")))
-    return (docs.join(starts, "doc", "left").select(F.col("doc").alias("doc_id"), _without(length).alias("cut"))
-            .select("doc_id", "cut.*"))
+    counts = prefix_counts(docs, length)
+    # Buckets of texts that one task can hold, a quarter of a group each.  An
+    # odd number spreads keys that are all even.
+    buckets = int(counts[0].sum()) // max(1, group_suffixes // 4) + 1 | 1
+    found = _stored(repeat_starts(docs, length, plan_groups(counts, group_suffixes), buckets))
+
+    def cut(texts: pd.DataFrame, repeats: pd.DataFrame) -> pd.DataFrame:
+        parts = [_unpack(row) for row in repeats.itertuples()] or [(np.empty(0, np.int64), np.empty(0, np.int64))]
+        owner, begins = (np.concatenate([part[i] for part in parts]) for i in (0, 1))
+        order = np.argsort(owner, kind="stable")
+        owner, begins = owner[order], begins[order]
+        low, high = (np.searchsorted(owner, texts["doc"], side) for side in ("left", "right"))
+        rows = [(doc, known, *_cut(split_words(value), begins[a:b] if known else begins[:0], length))
+                for doc, known, value, a, b in zip(texts["doc"], texts["known"], texts["text"], low, high)]
+        return pd.DataFrame(rows, columns=["doc", "known", "n_words", "n_removed", "kept"])
+
+    # Keys stay whole numbers in pandas only without nulls.
+    texts = docs.select(F.coalesce("doc", F.lit(0)).alias("doc"), F.col("doc").isNotNull().alias("known"), "text",
+                        F.coalesce(F.pmod("doc", F.lit(buckets)), F.pmod(F.xxhash64("text"), F.lit(buckets))).alias("bucket"))
+    result = texts.groupBy("bucket").cogroup(found.groupBy("bucket")).applyInPandas(
+        cut, "doc long, known boolean, n_words long, n_removed long, kept string")
+    return result.select(F.when(F.col("known"), F.col("doc")).alias("doc_id"), "n_words", "n_removed", "kept")

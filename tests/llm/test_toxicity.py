@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from texts import ODD, SCHEMA, rows, sentence
 
+import corpus_pipeline
 from loadcurve.llm import toxicity
 
 
@@ -50,3 +51,25 @@ def test_a_score_does_not_depend_on_neighbours():
     model = toxicity.train(packed, np.array(labels, float))
     alone = np.concatenate([model.scores([one]) for one in packed])
     assert np.allclose(alone, model.scores(packed), atol=1e-5)
+
+
+def test_most_toxic_texts_are_dropped_in_every_language(spark, data_root):
+    tables = str(data_root / "sf0.1")
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    unseen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    known = spark.read.parquet(f"{tables}/labels.parquet").where(unseen).select("doc_id", "toxic")
+    judged = docs.select("doc_id", "text", "lang").join(known, "doc_id")
+    kept = corpus_pipeline.drop_toxic(spark, judged, tables)
+    before, after = ({(r.lang, r.toxic): r["count"] for r in table.groupBy("lang", "toxic").count().collect()}
+                     for table in (judged, kept))
+    for lang in ("de", "en", "es", "fr"):
+        assert after.get((lang, 1), 0) <= 0.3 * before[lang, 1]
+        assert after[lang, 0] >= 0.9 * before[lang, 0]
+
+
+def test_one_clean_text_with_a_high_score_does_not_set_the_threshold():
+    scores = np.concatenate([np.linspace(0, 0.2, 199), [0.94], np.linspace(0.5, 0.9, 20)])
+    labels = np.repeat([0.0, 1.0], [200, 20])
+    model = toxicity.train([], np.empty(0))
+    toxicity.calibrate(model, scores, labels, np.full(220, "en", object))
+    assert 0.2 < model.by_language["en"] < 0.5 and 0.2 < model.threshold < 0.5

@@ -3,7 +3,7 @@
 E-mail and IP addresses, card numbers and international phone numbers have
 formats that can be checked, and are always reported.  Beyond those,
 generous generators propose spans that may overlap: any word with a digit in
-it, and any long group of digits.  Boosted trees judge each by its format
+it, each part of such a word, and any long group of digits.  Boosted trees judge each by its format
 and by the words before it.  A threshold, calibrated on examples the trees
 have not seen, selects what is reported; of overlapping spans the likeliest.
 
@@ -14,6 +14,7 @@ against versions, dates, prices and the like.
 
 from __future__ import annotations
 
+import random
 import re
 import string
 from functools import lru_cache
@@ -37,6 +38,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WORD_WITH_DIGIT = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*+")
+# What lies between separators; "=" at the end of a value pads it.
+_PART = re.compile(r"[^=:&,;\"'`]++(?:=++(?![^&,;\"'`]))?")
 _DIGIT_GROUP = re.compile(r"(?<![0-9.])\(?[0-9][0-9\x20().-]{6,30}[0-9](?![0-9])")
 
 
@@ -77,18 +80,18 @@ def fixed_spans(text: str) -> list[Span]:
 
 def candidates(text: str) -> list[Span]:
     """Spans that may hold a credential or an unusual number; they may overlap."""
-    found = []
+    found = {}
     for m in _WORD_WITH_DIGIT.finditer(text):
-        start, end = m.span()
-        if "=" in m[0][:-1] or ":" in m[0][:-1]:
-            start += max(m[0].rstrip("=").rfind("="), m[0].rfind(":", 0, -1)) + 1
-        while start < end and text[start] in "\"'`([{<":
-            start += 1
-        while start < end and text[end - 1] in "\"'`)]}>.,;:!?":
-            end -= 1
-        if 6 <= end - start <= 400:
-            found.append(("secret", start, end))
-    return found + [("number", *m.span()) for m in _DIGIT_GROUP.finditer(text)]
+        word = m[0]
+        value = max(word.rstrip("=").rfind("="), word.rfind(":", 0, -1)) + 1
+        for start, end in ((0, len(word)), (value, len(word)), *(part.span() for part in _PART.finditer(word))):
+            while start < end and word[start] in "\"'`([{<":
+                start += 1
+            while start < end and word[end - 1] in "\"'`)]}>.,;:!?":
+                end -= 1
+            if 6 <= end - start <= 400 and _DIGIT.search(word, start, end):
+                found["secret", m.start() + start, m.start() + end] = True
+    return [*found] + [("number", *m.span()) for m in _DIGIT_GROUP.finditer(text)]
 
 
 FEATURES = ("length", "digits", "capitals", "hexadecimals", "changes between letters and digits", "distinct characters",
@@ -115,32 +118,39 @@ def _examples(seed: int, count: int) -> tuple[list[tuple[str, Span]], np.ndarray
     """Made-up phrases with a span each, and whether it is personal.
 
     In a format, # stands for a digit, ? for a lower-case letter, ^ for a capital,
-    x for a hexadecimal digit, & for a capital or digit and * for any letter or digit.
+    x for a hexadecimal digit, ~ for a capital or digit and * for any letter or digit.
+    Where | sets off a part, only that part is personal, and a single word
+    only as a whole.
     """
-    personal = ["password=" + "x" * 18, 'token = "' + "x" * 40 + '"', "AKIA" + "&" * 16, "api_key: " + "*" * 32,
-                "secret=" + "*" * 24, "ghp_" + "*" * 36, "pwd: *********#", "auth " + "*" * 28, "x" * 32, "x" * 40,
-                "(###) ###-####", "phone ###-###-####", "tel ### ### ####", "ssn ###-##-####", "### ## ####",
-                "iban ^^## #### #### #### ####", "^^####################"]
+    personal = ["password=|" + "x" * 18, 'token = "|' + "x" * 40 + '|"', "AKIA" + "~" * 16, "api_key: |" + "*" * 32,
+                "secret=|" + "*" * 24, "ghp_" + "*" * 36, "pwd: |*********#", "auth |" + "*" * 28, "x" * 32, "x" * 40,
+                "/????api_key=|" + "x" * 20 + "|&page=#", "https://????????.com/????token=|" + "*" * 24 + "|&????=??????",
+                '{"password":"|' + "x" * 16 + '|","id":#}', '{"id":###,"secret":"|' + "*" * 20 + '|"}',
+                "user=??????;password=|********##|;port=####", "(###) ###-####", "phone ###-###-####", "tel ### ### ####",
+                "ssn ###-##-####", "### ## ####", "iban ^^## #### #### #### ####", "^^####################"]
     harmless = ["version #.#.", "#.#.#", "####-##-##", "##.##.####", "##:##:##", "#,###,###", "$##.##", "####-####",
                 "??????##", "covid-##", "^^-####", "figure#.##", "##########", "##%", "#### ####", "v#.##.#-beta#",
                 "?????#?????", "## ## ##", "key####", "page ###-###", "https://????????.com/####/??????",
+                "https://????????.com/?????page=##&????=???????#", '{"id":#######,"????":"??????##"}', "width:####px;height:####px",
                 "file_####_??.txt", "################", "#### #### #### ####", "####-####-####-####", "####.####.##", "?????????????????##", "^^^^^^^ ##.##.##", "#### - ####"]
     letters = {"#": string.digits, "?": string.ascii_lowercase, "^": string.ascii_uppercase, "x": "0123456789abcdef",
-               "&": string.ascii_uppercase + string.digits, "*": string.ascii_letters + string.digits}
-    rng, rows, labels = np.random.default_rng(seed), [], []
-    words = ["".join(rng.choice(list(string.ascii_lowercase), size)) for size in rng.integers(2, 10, 200)]
+               "~": string.ascii_uppercase + string.digits, "*": string.ascii_letters + string.digits}
+    rng, rows, labels = random.Random(seed), [], []
+    words = ["".join(rng.choices(string.ascii_lowercase, k=rng.randrange(2, 10))) for _ in range(200)]
     for _ in range(count):
-        label = int(rng.random() < 0.5)
-        form = str(rng.choice(personal if label else harmless))
+        label = rng.random() < 0.5
+        form = rng.choice(personal if label else harmless)
         # "x" is a placeholder only in runs, so that words keep theirs.
-        value = "".join(str(rng.choice(list(letters[c]))) if c in letters and (c != "x" or "xx" in form) else c
-                        for c in form)
-        lead = " ".join(rng.choice(words, 4)) + " "
-        text = lead + value + " " + " ".join(rng.choice(words, 3))
+        value = "".join(rng.choice(letters[c]) if c in letters and (c != "x" or "xx" in form) else c for c in form)
+        before, inside, after = (["", value] if "|" not in value else value.split("|")) + [""] * (value.count("|") < 2)
+        lead = " ".join(rng.choices(words, k=4)) + " "
+        text = lead + before + inside + after + " " + " ".join(rng.choices(words, k=3))
+        first = len(lead) + len(before)
         for span in candidates(text):
-            if span[1] < len(lead) + len(value) and span[2] > len(lead):
+            if span[1] < len(text) and span[2] > len(lead):
                 rows.append((text, span))
-                labels.append(label)
+                labels.append(label and first <= span[1] and span[2] <= first + len(inside)
+                              and (" " in inside or span[2] - span[1] == len(inside)))
     return rows, np.array(labels, float)
 
 

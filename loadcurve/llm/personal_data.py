@@ -3,7 +3,8 @@
 E-mail and IP addresses, card numbers and international phone numbers have
 formats that can be checked, and are always reported.  Beyond those,
 generous generators propose spans that may overlap: any word with a digit in
-it, each part of such a word, and any long group of digits.  Boosted trees judge each by its format
+it, each part of such a word, any long group of digits, and with or without
+digits what follows an assignment or a word such as "password".  Boosted trees judge each by its format
 and by the words before it.  A threshold, calibrated on examples the trees
 have not seen, selects what is reported; of overlapping spans the likeliest.
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -40,6 +42,11 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WORD_WITH_DIGIT = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*+")
 # What lies between separators; "=" at the end of a value pads it.
 _PART = re.compile(r"[^=:&,;\"'`]++(?:=++(?![^&,;\"'`]))?")
+_ASSIGNED = re.compile(r"[=:][\x20\t]*+[\"'`]?+([^\s=:&,;\"'`]{6,}+)")
+_CREDENTIAL_WORDS = ("pass", "pwd", "token", "secret", "key", "auth", "credential", "login")
+_CREDENTIAL = re.compile("|".join(_CREDENTIAL_WORDS), re.I)
+# From within a word to its end, and the word after it, which is left to be searched too.
+_NEXT_WORD = re.compile(r"\S*+(?=\s++(?:(?:is|was)\s++)?(\S{6,}+))?")
 _DIGIT_GROUP = re.compile(r"(?<![0-9.])\(?[0-9][0-9\x20().-]{6,30}[0-9](?![0-9])")
 
 
@@ -78,26 +85,55 @@ def fixed_spans(text: str) -> list[Span]:
     return spans
 
 
+def _after_credential_words(text: str) -> Iterator[tuple[int, int]]:
+    """Places of the words that follow one with a credential word in it."""
+    small = text.lower()
+    if len(small) != len(text):
+        # A few capitals have small forms of two characters, which would shift the places.
+        small = "".join(c.lower() if c.isascii() else c for c in text)
+    for name in _CREDENTIAL_WORDS:
+        at = small.find(name)
+        while at >= 0:
+            m = _NEXT_WORD.match(text, at)
+            if m[1]:
+                yield m.span(1)
+            at = small.find(name, m.end())
+
+
 def candidates(text: str) -> list[Span]:
     """Spans that may hold a credential or an unusual number; they may overlap."""
     found = {}
-    for m in _WORD_WITH_DIGIT.finditer(text):
-        word = m[0]
+
+    def propose(start: int, end: int) -> None:
+        while start < end and text[start] in "\"'`([{<":
+            start += 1
+        while start < end and text[end - 1] in "\"'`)]}>.,;:!?":
+            end -= 1
+        if end - start >= 6:
+            found["secret", start, end] = True
+
+    has_digit = _DIGIT.search(text)
+    for m in _WORD_WITH_DIGIT.finditer(text) if has_digit else ():
+        word, offset = m[0], m.start()
         value = max(word.rstrip("=").rfind("="), word.rfind(":", 0, -1)) + 1
-        for start, end in ((0, len(word)), (value, len(word)), *(part.span() for part in _PART.finditer(word))):
-            while start < end and word[start] in "\"'`([{<":
-                start += 1
-            while start < end and word[end - 1] in "\"'`)]}>.,;:!?":
-                end -= 1
-            if 6 <= end - start <= 400 and _DIGIT.search(word, start, end):
-                found["secret", m.start() + start, m.start() + end] = True
-    return [*found] + [("number", *m.span()) for m in _DIGIT_GROUP.finditer(text)]
+        propose(offset, m.end())
+        propose(offset + value, m.end())
+        for part in _PART.finditer(word):
+            if _DIGIT.search(part[0]):
+                propose(offset + part.start(), offset + part.end())
+    for m in _ASSIGNED.finditer(text):
+        propose(*m.span(1))
+    for place in _after_credential_words(text):
+        propose(*place)
+    return [*found] + [("number", *m.span()) for m in (_DIGIT_GROUP.finditer(text) if has_digit else ())]
 
 
 FEATURES = ("length", "digits", "capitals", "hexadecimals", "changes between letters and digits", "distinct characters",
             "separators", "groups", "after a credential word", "after a contact word", "after an assignment",
-            "leading capitals", "is a digit group")
-_CREDENTIAL = re.compile(r"pass|pwd|token|secret|key|auth|credential|login", re.I)
+            "leading capitals", "is a digit group", "assigned to a credential's name", "capitals after small letters",
+            "letters outside a to z", "assignments")
+_CREDENTIAL_NAME = re.compile(r"(?:passw(?:or)?d|passphrase|pwd|secret|token|credentials?|(?<![a-z])(?:pass|auth|login)"
+                              r"|(?:api|access|private|auth)[_-]?key)[\"']?\s*[=:]\s*[\"'`]?$", re.I)
 _CONTACT = re.compile(r"phone|tel|call|fax|mobile|ssn|iban|account|passport", re.I)
 
 
@@ -111,30 +147,49 @@ def features(text: str, span: Span) -> list[float]:
             sum(c in "0123456789abcdef" for c in value) / size,
             sum(a != b for a, b in zip(digit, digit[1:])) / size, len(set(value)), sum(not c.isalnum() for c in value),
             len(re.findall(r"[0-9]+", value)), bool(_CREDENTIAL.search(before)), bool(_CONTACT.search(before)),
-            bool(re.search(r"[=:]\s*[\"']?$", before)), len(re.match(r"[A-Z]*", value)[0]), kind == "number"]
+            bool(re.search(r"[=:]\s*[\"']?$", before)), len(re.match(r"[A-Z]*", value)[0]), kind == "number",
+            bool(_CREDENTIAL_NAME.search(before)), len(re.findall(r"[a-z][A-Z]", value)),
+            sum(c.isalpha() and not c.isascii() for c in value) / size, len(re.findall(r"[=:]+[^=:]", value))]
 
 
 def _examples(seed: int, count: int) -> tuple[list[tuple[str, Span]], np.ndarray]:
     """Made-up phrases with a span each, and whether it is personal.
 
     In a format, # stands for a digit, ? for a lower-case letter, ^ for a capital,
-    x for a hexadecimal digit, ~ for a capital or digit and * for any letter or digit.
+    x for a hexadecimal digit, ~ for a capital or digit, * for any letter or digit
+    and 々 for a letter of a script without spaces.
     Where | sets off a part, only that part is personal, and a single word
     only as a whole.
     """
     personal = ["password=|" + "x" * 18, 'token = "|' + "x" * 40 + '|"', "AKIA" + "~" * 16, "api_key: |" + "*" * 32,
                 "secret=|" + "*" * 24, "ghp_" + "*" * 36, "pwd: |*********#", "auth |" + "*" * 28, "x" * 32, "x" * 40,
-                "/????api_key=|" + "x" * 20 + "|&page=#", "https://????????.com/????token=|" + "*" * 24 + "|&????=??????",
+                "/????api_key=|" + "x" * 20 + "|&page=#",
+                "https://????????.com/????token=|" + "*" * 24 + "|&????=??????",
                 '{"password":"|' + "x" * 16 + '|","id":#}', '{"id":###,"secret":"|' + "*" * 20 + '|"}',
-                "user=??????;password=|********##|;port=####", "(###) ###-####", "phone ###-###-####", "tel ### ### ####",
-                "ssn ###-##-####", "### ## ####", "iban ^^## #### #### #### ####", "^^####################"]
+                "user=??????;password=|********##|;port=####", "password=|^??????^????^??????",
+                "password=|????????????", 'password: "|^????^???????|"', '{"password":"|^???????^?????|","id":#}',
+                "passphrase |^??????^????^??????", "password is |^????^?????^???????", "secret=|????????-????-??????",
+                "token: |" + "*" * 12 + "^^^???^?^?",
+                *("eyJ" + "*" * 33 + ".eyJ" + "*" * size + "." + "*" * 43 for size in (60, 300, 700)),
+                *("private_key=|" + "*" * size + "==" for size in (300, 800, 1600)), "*" * 600, "(###) ###-####",
+                "phone ###-###-####", "tel ### ### ####", "ssn ###-##-####", "### ## ####",
+                "iban ^^## #### #### #### ####", "^^####################"]
     harmless = ["version #.#.", "#.#.#", "####-##-##", "##.##.####", "##:##:##", "#,###,###", "$##.##", "####-####",
                 "??????##", "covid-##", "^^-####", "figure#.##", "##########", "##%", "#### ####", "v#.##.#-beta#",
                 "?????#?????", "## ## ##", "key####", "page ###-###", "https://????????.com/####/??????",
-                "https://????????.com/?????page=##&????=???????#", '{"id":#######,"????":"??????##"}', "width:####px;height:####px",
-                "file_####_??.txt", "################", "#### #### #### ####", "####-####-####-####", "####.####.##", "?????????????????##", "^^^^^^^ ##.##.##", "#### - ####"]
+                "https://????????.com/?????page=##&????=???????#", '{"id":#######,"????":"??????##"}',
+                "width:####px;height:####px", "key: ????????", "note: ????????????", "author=^???????",
+                "title: ^???????^????", "name=????????", "????=^??????^?????", 'type="password" ??????="????????"',
+                "password ????????", "token ??????????", "secret ^???????", "TOKEN ^^^^^^^^", "keys ^???^?????",
+                "password: string", "passing ????????????", "https://????????.com/?????????",
+                *("々" * size + "####" + "々" * size for size in (4, 30, 400)),
+                *(",".join(["##.#"] * size) for size in (5, 100, 300)),
+                *("-".join(["??????"] * size) + "-##" for size in (4, 90)), "#" * 500, "?#" * 300, "file_####_??.txt",
+                "################", "#### #### #### ####", "####-####-####-####", "####.####.##", "?????????????????##",
+                "^^^^^^^ ##.##.##", "#### - ####"]
     letters = {"#": string.digits, "?": string.ascii_lowercase, "^": string.ascii_uppercase, "x": "0123456789abcdef",
-               "~": string.ascii_uppercase + string.digits, "*": string.ascii_letters + string.digits}
+               "~": string.ascii_uppercase + string.digits, "*": string.ascii_letters + string.digits,
+               "々": "".join(map(chr, range(0x4E00, 0x4F00)))}
     rng, rows, labels = random.Random(seed), [], []
     words = ["".join(rng.choices(string.ascii_lowercase, k=rng.randrange(2, 10))) for _ in range(200)]
     for _ in range(count):
@@ -168,7 +223,7 @@ def find_spans(texts: list[str], judge: tuple[tuple, float]) -> list[list[Span]]
     """All spans of each text, by kind in the order of ``KINDS`` and then by place."""
     model, threshold = judge
     found = [fixed_spans(text) for text in texts]
-    proposed = [(i, span) for i, text in enumerate(texts) if _DIGIT.search(text) for span in candidates(text)
+    proposed = [(i, span) for i, text in enumerate(texts) for span in candidates(text)
                 if not any(span[1] < end and start < span[2] for _, start, end in found[i])]
     if proposed:
         chances = probability(np.array([features(texts[i], span) for i, span in proposed], float), model)

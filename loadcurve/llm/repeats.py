@@ -1,12 +1,12 @@
-"""Repeated passages, by suffix trees partitioned by prefix.
-
-Every word of a text starts a suffix.  Suffixes with a common prefix go to
-one group: a single word where that keeps the group small enough for a task,
-else the first 2, 4 or 8 words, and small groups share a task.  The suffixes
-of a group form a subtree of the corpus's suffix tree.  Only its nodes as
-deep as the shortest repeat of interest matter, so a suffix is cut there and
-travels as one 64-bit fingerprint.  Sorted, equal neighbours are the leaves below one deep node.  A run of consecutive suffixes below such nodes is a
-maximal repeat.
+"""Repeated passages, by fingerprints of word windows grouped by prefix.
+
+Every word of a text starts a window as long as the shortest repeat of
+interest, which travels as one 64-bit fingerprint.  Windows with a common
+prefix go to one group: a single word where that keeps the group small enough
+for a task, else the first 2, 4 or 8 words, and small groups share a task.
+Equal fingerprints in a group are repeats, and a run of consecutive windows
+that repeat is a longer one.  No suffix tree is built: windows of one fixed
+length are all that removal needs.
 
 Copies within a batch of texts are found before anything is shuffled: a
 passage that a third of all texts hold costs one suffix per batch.

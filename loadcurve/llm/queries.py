@@ -1,9 +1,9 @@
 """The corpus operators applied to the tables of a folder.
 
 Each function takes ``(spark, tables_dir)``; the folder holds ``documents``
-(doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) and
-``benchmark`` (item_id, text) as Parquet.  Results have one row per document
-unless said otherwise, and derive short digests from what the operators
+(doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label) as
+Parquet.  Results have one row per document unless said otherwise, and derive short digests from what the operators
 return, so that two runs can be compared without their texts.
 """
 
@@ -16,16 +16,20 @@ from pyspark.sql import functions as F
 
 from loadcurve.llm import (
     decontamination,
+    hard_negatives,
     jaccard_join,
     outliers,
     personal_data,
     pieces,
     repeats,
     rule_ensemble,
+    secret_scan,
     shards,
     text_statistics,
     token_counts,
     toxicity,
+    vectors,
+    whitening,
 )
 from loadcurve.session import materialize, scratch_path
 
@@ -53,6 +57,11 @@ def _digest(text: Column) -> Column:
     return F.sha2(F.encode(text, "UTF-8"), 256)
 
 
+def _written(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
 def piece_model(spark: SparkSession) -> bytes:
     return pieces.read_model(spark, os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
@@ -195,16 +204,13 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     found = docs.select("doc_id", personal_data.personal_spans("text").alias("found"))
 
-    def written(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
     def of(*kinds: str) -> Column:
         return F.filter("found", lambda s: s["kind"].isin(*kinds))
 
     fixed = of(*personal_data.FIXED_KINDS)
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.FIXED_KINDS]
-    return found.select("doc_id", *counts, _digest(written(fixed)).alias("base_sha256"),
-                        written(F.col("found")).alias("spans"))
+    return found.select("doc_id", *counts, _digest(_written(fixed)).alias("base_sha256"),
+                        _written(F.col("found")).alias("spans"))
 
 
 def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
@@ -220,3 +226,43 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = _table(spark, tables_dir, "documents").select("doc_id", (_fold(4) == 2).alias("held_out"),
                                                            score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def mined_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three hard negatives for each of the five closest positives of every anchor.
+
+    Each fiftieth row is an anchor.  One label in seven is moved on by one, so
+    that some rows near an anchor carry another label than its own.
+    """
+    rows = _table(spark, tables_dir, "embeddings").where("label is not null").select("vec_id", "embedding", "label")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.usable_vectors(rows, "embedding").select(
+        F.col("vec_id").alias("id"), label.alias("label"), vectors.scaled("embedding", 256).alias("vector"),
+        (F.col("vec_id") % 50 == 0).alias("anchor")))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, one row for each component.
+
+    ``deviation`` is null where it exceeds a long.
+    """
+    rows = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    rows = vectors.usable_vectors(rows, "embedding").select(
+        "vec_id", vectors.scaled("embedding", 64, offset=1_000_000).alias("x"))
+    parts = whitening.whiten(rows, "x", components=32).select(
+        "vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "explained", "identity_error",
+        F.posexplode("whitened").alias("place", "whitened"))
+    return parts.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened",
+                        F.col("explained")[F.col("place")].alias("explained"), "identity_error")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: counts of the fixed formats and all spans."""
+    found = secret_scan.find_secrets(_table(spark, tables_dir, "documents"))
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.FIXED_KINDS]
+    return found.select("doc_id", *counts, _digest(_written(of(*secret_scan.FIXED_KINDS))).alias("base_sha256"),
+                        _written(F.col("secrets")).alias("spans"))

@@ -134,3 +134,9 @@ def round_half_up(value: Column | str, places: int) -> Column:
 def file_name(path: Column | str) -> Column:
     """Text after the last '/' of a path."""
     return F.regexp_extract(_col(path), r"([^/]*)$", 1)
+
+
+def decoded_path(path: Column | str) -> Column:
+    """A file's path as it is named, from the percent-encoded form in Spark's file metadata."""
+    # Decoding turns a plus sign into a space, so it is encoded first.
+    return F.url_decode(F.replace(_col(path), F.lit("+"), F.lit("%2B")))

@@ -1,11 +1,14 @@
 """Decoding one landed JSON line into bronze fields.
 
-Spark's JSON functions rewrite numbers (``1.50`` comes back as ``1.5``) and
-accept text after the first value (``{"a": 1}{"b": 2}`` parses), so they cannot
-keep a reading's number exactly as written or tell a single object from a
-broken line.  This module decodes a line with Python's ``json`` module inside
-an Arrow-batched pandas UDF; Spark partitions and schedules the work, and the
-per-line logic stays a small helper.
+Nearly every line is a flat record: the known keys, each at most once and in
+file order, with strings, numbers or nulls.  Regular expressions check that
+and cut the values out, so those lines stay inside Spark's own code and keep
+their numbers exactly as written.  Spark's JSON functions alone could not do
+it: they rewrite numbers (``1.50`` comes back as ``1.5``) and accept text
+after the first value (``{"a": 1}{"b": 2}`` parses).
+
+Any other line, with an unknown key, a nested value or broken syntax, is
+decoded with Python's ``json`` module inside an Arrow-batched pandas UDF.
 """
 
 from __future__ import annotations
@@ -136,10 +139,44 @@ def decode_line(line: str | None, decoder: json.JSONDecoder | None = None) -> di
     return {"kind": KIND_OBJECT, **record, "rescued": rescued, "fields": fields}
 
 
+# What Java's regular expressions take as white space, a string, a number and a value of JSON.  Strings with half
+# a surrogate pair are left to the other decoder.
+_SPACE = r"[ \t\n\r]*+"
+_PLAIN = r'[^"\\\x00-\x1f]*+'
+_STRING = rf'"{_PLAIN}(?:\\(?:["\\/bfnrt]|u(?![dD][89a-fA-F])[0-9a-fA-F]{{4}}){_PLAIN})*+"'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_VALUE = rf"(?:{_STRING}|{_NUMBER}|null)"
+_PAIRS = "".join(rf'(?:"{key}"{_SPACE}:{_SPACE}{_VALUE}{_SPACE}(?:,{_SPACE}(?!\}})|(?=\}})))?+' for key in RECORD_KEYS)
+FLAT_RECORD = rf"\A{_SPACE}\{{{_SPACE}{_PAIRS}\}}{_SPACE}\z"
+
+
+def is_flat_record(line: Column) -> Column:
+    """Whether a line needs no Python to be decoded; never NULL."""
+    return F.coalesce(F.regexp_like(line, F.lit(FLAT_RECORD)), F.lit(False))
+
+
+def _written_value(line: Column, key: str) -> Column:
+    """The value of ``key`` in a flat record, as written; empty without the key."""
+    return F.regexp_extract(line, rf'"{key}"{_SPACE}:{_SPACE}({_VALUE})', 1)
+
+
+def _text_of(written: Column) -> Column:
+    """A value as text: strings without quotes and escapes, numbers as written."""
+    unescaped = F.from_json(F.concat(F.lit("["), written, F.lit("]")), "array<string>")[0]
+    return (F.when(written.isin("", "null"), None)
+            .when(F.contains(written, F.lit("\\")), unescaped)
+            .otherwise(F.btrim(written, F.lit('"'))))
+
+
+def _type_of(written: Column) -> Column:
+    return (F.when(written == "", None).when(written == "null", "null")
+            .when(F.startswith(written, F.lit('"')), "string").otherwise("number"))
+
+
 @F.pandas_udf(DECODED_TYPE)
 def _decode_lines(lines: pd.Series) -> pd.DataFrame:
-    decoder = make_decoder()
-    return pd.DataFrame([decode_line(x, decoder) for x in lines],
+    decoder, skipped = make_decoder(), dict.fromkeys(DECODED_TYPE.fieldNames())
+    return pd.DataFrame([skipped if x is None else decode_line(x, decoder) for x in lines],
                         columns=DECODED_TYPE.fieldNames())
 
 
@@ -151,6 +188,19 @@ def decode_json_line(line: Column | str) -> Column:
     column (a number as its text as written); any other key, or one of the
     seven with another type of value, goes into ``rescued`` as a JSON object.
     A line that is not an object, or whose values can't be stored as text,
-    gives NULL columns and the line text as ``rescued``.  ``fields`` lists each top-level key with its JSON type.
+    gives NULL columns and the line text as ``rescued``.  ``fields`` lists
+    each top-level key with its JSON type.
     """
-    return _decode_lines(F.col(line) if isinstance(line, str) else line)
+    line = F.col(line) if isinstance(line, str) else line
+    flat = is_flat_record(line)
+    # Flat records reach the Python decoder as nulls, which it skips.
+    record, other = F.when(flat, line), _decode_lines(F.when(~flat, line))
+    written = {key: _written_value(record, key) for key in RECORD_KEYS}
+    fields = F.filter(F.array(*(F.struct(F.lit(key).alias("field"), _type_of(value).alias("json_type"))
+                                for key, value in written.items())), lambda f: f["json_type"].isNotNull())
+    kind = F.when(flat, KIND_OBJECT).when(line.isNull(), KIND_INVALID).otherwise(other["kind"])
+    return F.struct(
+        kind.alias("kind"),
+        *(F.coalesce(_text_of(value), other[column]).alias(column)
+          for column, value in zip(RECORD_COLUMNS, written.values())),
+        other["rescued"].alias("rescued"), F.when(flat, fields).otherwise(other["fields"]).alias("fields"))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadcurve.functions.expressions import file_name
+from loadcurve.functions.expressions import decoded_path, file_name
 from loadcurve.functions.jsonline import KIND_OBJECT, RECORD_COLUMNS, decode_json_line
 
 # File names that hold records: the glob region_demand_*.json, and the
@@ -109,12 +109,17 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read every file under ``folder`` as (path, line_no, line).
 
     Lines are split on newline only, so a trailing carriage return stays in
-    the line as it does in the file.  They are numbered from 1 per file, by
-    the file's blocks and then by the order within a block.
+    the line as it does in the file.  Line numbers start at 1 in each file.
+    A large file is read in blocks by several tasks; a first pass counts the
+    lines of each block, and a line's number is its place in the block plus
+    the lines of the blocks before.  So no task handles a whole file.
     """
     read = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
-            .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"),
-                    F.col("_metadata.file_block_start").alias("_block"),
-                    F.monotonically_increasing_id().alias("_row")))
-    order = Window.partitionBy("path").orderBy("_block", "_row")
-    return read.select("path", F.row_number().over(order).cast("long").alias("line_no"), "line")
+            .select(F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+                    F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line")))
+    blocks = read.groupBy("_file", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("_file", "_block", (F.col("_first") - F.coalesce(F.sum("_lines").over(before), F.lit(0)) - 1)
+                           .alias("_shift"))
+    return read.join(starts, ["_file", "_block"]).select(
+        decoded_path("_file").alias("path"), (F.col("_row") - F.col("_shift")).alias("line_no"), "line")

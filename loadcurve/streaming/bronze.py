@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loadcurve.functions.expressions import decoded_path
 from loadcurve.sources.landing import bronze_from_lines
 
 REGION_FILE_GLOB = "region_demand_*.json"
@@ -38,7 +39,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
               .option("pathGlobFilter", file_glob))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(landing_dir).select(F.col("_metadata.file_path").alias("path"),
+    return reader.load(landing_dir).select(decoded_path("_metadata.file_path").alias("path"),
                                            F.col("value").alias("line"))
 
 

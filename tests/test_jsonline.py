@@ -2,6 +2,9 @@
 
 import json
 
+from pyspark.sql import functions as F
+
+from loadcurve.functions import jsonline
 from loadcurve.functions.jsonline import decode_line
 from loadcurve.sources import landing
 
@@ -97,3 +100,32 @@ def test_load_time_is_utc_in_any_session(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert row[0] == 1781568000
+
+
+# Broken and unusual lines, made up for the test.
+UNUSUAL = [
+    CLEAN, CLEAN + "\r", "  " + CLEAN + " \t", CLEAN.replace(": ", ":"), CLEAN + CLEAN, CLEAN[:-1], CLEAN[:-1] + ",}", "{}", "{,}",
+    CLEAN.replace('"7810"', "-0.50e+7"), CLEAN.replace('"7810"', "007"), CLEAN.replace('"7810"', "1."), CLEAN.replace('"7810"', "NaN"),
+    CLEAN.replace("Region One", r"Qu\u00e9bec \"A\" \\ \/ \n: \"value\": \"9\","), CLEAN.replace("Region One", r"\ud83d\ude00"),
+    CLEAN.replace("Region One", r"\ud83d half"), CLEAN.replace("Region One", r"\x41"), CLEAN.replace("Region One", "tab\there"),
+    CLEAN.replace("Region One", "É 日本 🙂"), CLEAN.replace("Region One", ""), CLEAN.replace('"Region One"', "true"),
+    CLEAN.replace('"period"', '"Period"'), CLEAN.replace('"value": "7810", ', ""), '{"value": 1, "value": 2}', '{"value": "a", "period": "b"}',
+    '{"value": "period", "value-units": null}', '{"value": "null"}', '{"value": "\\u0000"}', "[1]", "null", '"text"', "", "\ufeff" + CLEAN,
+    CLEAN.replace("Region One", r"\n" * 20_000), CLEAN.replace("Region One", "x" * 200_000)]
+
+
+def test_flat_records_decode_alike_with_and_without_python(spark):
+    lines = spark.createDataFrame([(i, line) for i, line in enumerate([*UNUSUAL, None])], "i int, line string")
+    decoded = {r.i: r.d.asDict(recursive=True) for r in lines.select("i", jsonline.decode_json_line("line").alias("d")).collect()}
+    for i, line in enumerate([*UNUSUAL, None]):
+        assert decoded[i] == decode_line(line), (line or "")[:300]
+    flat = [UNUSUAL[r.i] for r in lines.where(jsonline.is_flat_record(F.col("line"))).collect()]
+    assert CLEAN in flat and CLEAN.replace("Region One", "É 日本 🙂") in flat and len(flat) > 10
+
+
+def test_stored_lines_decode_alike_and_rarely_need_python(spark, data_root):
+    odd = landing.region_lines(spark.read.parquet(str(data_root / "odd" / "landing_lines.parquet")))
+    for r in odd.select("line", jsonline.decode_json_line("line").alias("d")).collect():
+        assert r.d.asDict(recursive=True) == decode_line(r.line)
+    lines = landing.region_lines(spark.read.parquet(str(data_root / "sf0.1" / "landing_lines.parquet")))
+    assert lines.where(~jsonline.is_flat_record(F.col("line"))).count() < 0.05 * lines.count()

@@ -30,7 +30,7 @@ def integer_text(text) -> F.Column:
 
 
 def _records(data="data") -> F.Column:
-    return F.coalesce(F.size(F.col(data)), F.lit(0))
+    return F.coalesce(F.array_size(F.col(data)), F.lit(0))
 
 
 def taken_pages(pages: DataFrame) -> DataFrame:

@@ -380,6 +380,11 @@ def fetch_retry_summary(spark, tables_dir):
     return fetch.fetch_retry_summary(load(spark, tables_dir, PAGES_TABLE))
 
 
+def fetched_lines(spark, tables_dir):
+    """The lines that all recorded fetches leave in the landing folder."""
+    return paged_api.landed_lines(load(spark, tables_dir, PAGES_TABLE), "file:/landing")
+
+
 def land_fetched_pages(spark, tables_dir):
     """Every kept record of the request log, landed as files and read back."""
     root = scratch_path(spark, "landing")

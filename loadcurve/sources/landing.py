@@ -123,3 +123,38 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
                            .alias("_shift"))
     return read.join(starts, ["_file", "_block"]).select(
         decoded_path("_file").alias("path"), (F.col("_row") - F.col("_shift")).alias("line_no"), "line")
+
+
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under ``folder`` as (path, bytes, modified), without reading any.
+
+    Names that begin with a dot or an underscore are left out, as Spark
+    leaves them out when it reads the folder.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    listed = reader.select("path", F.col("length").alias("bytes"), F.col("modificationTime").alias("modified"))
+    # The source skips empty files, though its index of names has them; there, local names begin with "file:///".
+    names = spark.createDataFrame([(name.replace("file:///", "file:/", 1),) for name in reader.inputFiles()], "name string")
+    empty = names.select(decoded_path("name").alias("path"), "name").join(listed, "path", "left_anti").collect()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    rows = []
+    for row in empty:
+        path = hadoop.Path(spark._jvm.java.net.URI(row.name))
+        status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+        rows.append((row.path, status.getLen(), status.getModificationTime()))
+    return listed.unionByName(spark.createDataFrame(rows, "path string, bytes long, modified long")
+                              .withColumn("modified", F.timestamp_millis("modified")))
+
+
+def folder_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file of a landing folder: name, lines, bytes, time of change and region code.
+
+    ``lines`` counts line breaks, and a last line without one.
+    """
+    name = file_name("path")
+    code = F.regexp_extract(name, REGION_FILE_CODE, 1)
+    lines = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+             .groupBy(decoded_path("_metadata.file_path").alias("path")).agg(F.count(F.lit(1)).alias("lines")))
+    return landed_files(spark, folder).join(lines, "path", "left").select(
+        "path", name.alias("file_name"), F.coalesce("lines", F.lit(0)).alias("lines"), "bytes", "modified",
+        (code != "").alias("is_region_file"), F.when(code != "", code).alias("region"))

@@ -1,14 +1,16 @@
 """Paged web API source: hourly records per region, one request log row per attempt.
 
-The source is a Spark Python data source (``spark.read.format("paged_api")``)
-with one input partition per region, so regions are fetched in parallel by
-the executors while the pages of one region are read in order, oldest first.
-Each region is paged by offset and length until the total the API last
-reported is reached or a page comes back empty.  A request that
+The source is a Spark Python data source (``spark.read.format("paged_api")``).
+:func:`fetch` first asks for the first page of every region, which says how
+many records there are, and then shares out all other pages evenly, so a long
+region is read by several tasks.  A region's last pages are read on until the
+total that the API last reported is reached or a page comes back empty, as
+records may be published meanwhile.  A request that
 fails with a rate limit (429), a server error (500, 502, 503, 504) or no
-response at all (recorded as 599) is retried up to five attempts, waiting 5,
-10, 20 and 40 seconds; any other failure, such as 403, ends that region.
-Pages are spaced by a short pause.  The API key is read from an environment
+whole response (recorded as 599) is retried up to five attempts, waiting 5,
+10, 20 and 40 seconds; any other failure, such as 403, ends that range of pages.
+All tasks of a fetch share one limit: each waits the pause between requests as
+many times over as there are tasks.  The API key is read from an environment
 variable on the executor and never appears in an error or a row.
 
 Every attempt becomes one row of the request log, in the shape the fetch
@@ -33,11 +35,12 @@ import time
 from collections.abc import Callable, Iterator
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from loadcurve.functions.jsonline import RECORD_KEYS
+from loadcurve.session import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -48,6 +51,7 @@ RETRY_WAITS = (5.0, 10.0, 20.0, 40.0)
 PAGE_SIZE = 5000
 PAUSE_SECONDS = 0.3
 TIMEOUT_SECONDS = 90.0
+TASKS = 8
 API_KEY_ENV = "GRID_API_KEY"
 
 RECORD_TYPE = ", ".join(f"`{k}`: string" for k in RECORD_KEYS)
@@ -61,9 +65,10 @@ Transport = Callable[[str, dict, float], tuple[int, dict | None]]
 def http_transport(url: str, params: dict, timeout: float) -> tuple[int, dict | None]:
     """GET ``url`` with ``params``; (status, decoded JSON body or None).
 
-    A network error or timeout is reported as status 599.  Errors never
-    carry the URL, which holds the API key.
+    A network error, a timeout or a reply that breaks off is reported as
+    status 599.  Errors never carry the URL, which holds the API key.
     """
+    import http.client
     import urllib.error
     import urllib.parse
     import urllib.request
@@ -74,7 +79,7 @@ def http_transport(url: str, params: dict, timeout: float) -> tuple[int, dict |
             return response.status, json.load(response)
     except urllib.error.HTTPError as error:
         return error.code, None
-    except (urllib.error.URLError, TimeoutError, OSError, ValueError):
+    except (urllib.error.URLError, http.client.HTTPException, TimeoutError, OSError, ValueError):
         return NO_RESPONSE, None
 
 
@@ -120,14 +125,17 @@ def _records(data) -> list[tuple]:
 
 def fetch_region(region: str, *, run_id: str, url: str, series: str, start: str,
                  page_size: int = PAGE_SIZE, max_pages: int | None = None,
-                 transport: Transport = http_transport, sleep: Callable[[float], None] = time.sleep,
+                 offset: int = 0, end: int | None = None, transport: Transport = http_transport, sleep: Callable[[float], None] = time.sleep,
                  clock: Callable[[], dt.datetime] | None = None,
                  api_key: str | None = None, pause: float = PAUSE_SECONDS,
                  timeout: float = TIMEOUT_SECONDS) -> Iterator[tuple]:
-    """Fetch one region page by page; yield one request-log row per attempt."""
+    """Fetch one region page by page; yield one request-log row per attempt.
+
+    Only pages from ``offset`` to before ``end`` are asked for, where given.
+    """
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
-    offset, pages, total = 0, 0, None
-    while max_pages is None or pages < max_pages:
+    pages, total = 0, None
+    while (max_pages is None or pages < max_pages) and (end is None or offset < end):
         params = request_params(region, series, start, offset, page_size, api_key)
         data = None
         for attempt in range(1, MAX_ATTEMPTS + 1):
@@ -154,13 +162,54 @@ def fetch_region(region: str, *, run_id: str, url: str, series: str, start: str,
         offset += page_size
         if not data or (total is not None and offset >= total):
             return
-        sleep(pause)
+        if end is None or offset < end:
+            sleep(pause)
+
+
+# Pages of a region from one offset to before another, or to the end of the data.
+PageRange = tuple[str, int, int | None]
+
+
+def remaining_pages(totals: dict[str, int | None], page_size: int, max_pages: int | None = None) -> list[PageRange]:
+    """One range for each page after the first of every region, given the records it has.
+
+    A region's last range stays open, for records published meanwhile.  A
+    region whose total is not known has one open range.
+    """
+    pages = []
+    for region, total in sorted(totals.items()):
+        end = None if max_pages is None else max_pages * page_size
+        last = page_size if total is None else max(total, 1)
+        if end is not None:
+            last = min(last, end)
+        own = [(region, offset, offset + page_size) for offset in range(page_size, last, page_size)]
+        if total is None and (end is None or end > page_size):
+            own = [(region, page_size, end)]
+        elif own and (end is None or last < end):
+            own[-1] = (*own[-1][:2], end)
+        pages += own
+    return pages
+
+
+def dealt(ranges: list[PageRange], tasks: int) -> list[list[PageRange]]:
+    """Ranges in at most ``tasks`` groups of nearly equal number, those that follow each other joined."""
+    size = -(-len(ranges) // tasks) or 1
+    groups = []
+    for first in range(0, len(ranges), size):
+        group: list[PageRange] = []
+        for region, start, end in ranges[first:first + size]:
+            if group and group[-1][0] == region and group[-1][2] == start:
+                start = group.pop()[1]
+            group.append((region, start, end))
+        groups.append(group)
+    return groups
 
 
 class PagedApiDataSource(DataSource):
-    """``spark.read.format("paged_api")`` with options ``url``, ``regions``
-    (comma separated), ``start``, ``series`` (default D), ``run_id``,
-    ``page_size``, ``max_pages``, ``pause``, ``timeout`` and ``api_key_env``."""
+    """``spark.read.format("paged_api")`` with options ``url``, ``ranges`` (a
+    JSON list of region, first offset and end offset or null), ``tasks``,
+    ``start``, ``series`` (default D), ``run_id``, ``page_size``, ``pause``,
+    ``timeout`` and ``api_key_env``."""
 
     transport: Transport = staticmethod(http_transport)
     sleep: Callable[[float], None] = staticmethod(time.sleep)
@@ -186,27 +235,32 @@ class PagedApiReader(DataSourceReader):
         self.clock = clock
 
     def partitions(self):
-        regions = [r.strip() for r in self.options.get("regions", "").split(",") if r.strip()]
-        return [InputPartition(region) for region in regions]
+        ranges = [tuple(item) for item in json.loads(self.options.get("ranges", "[]"))]
+        groups = dealt(ranges, int(self.options.get("tasks", TASKS)))
+        # All tasks may run at once, so each takes its share of the requests that one alone could make.
+        pause = float(self.options.get("pause", PAUSE_SECONDS)) * len(groups)
+        return [InputPartition((group, pause)) for group in groups]
 
     def read(self, partition):
         o = self.options
         reset = getattr(self.transport, "reset", None)
         if reset is not None:
             reset()
-        max_pages = o.get("max_pages")
-        yield from fetch_region(
-            partition.value,
-            run_id=o.get("run_id", "fetch"),
-            url=o.get("url", ""),
-            series=o.get("series", "D"),
-            start=o.get("start") or default_start(int(o.get("years", 5))),
-            page_size=int(o.get("page_size", PAGE_SIZE)),
-            max_pages=int(max_pages) if max_pages else None,
-            transport=self.transport, sleep=self.sleep, clock=self.clock,
-            api_key=os.environ.get(o.get("api_key_env", API_KEY_ENV)),
-            pause=float(o.get("pause", PAUSE_SECONDS)),
-            timeout=float(o.get("timeout", TIMEOUT_SECONDS)))
+        ranges, pause = partition.value
+        for number, (region, offset, end) in enumerate(ranges):
+            if number:
+                self.sleep(pause)
+            yield from fetch_region(
+                region, offset=offset, end=end,
+                run_id=o.get("run_id", "fetch"),
+                url=o.get("url", ""),
+                series=o.get("series", "D"),
+                start=o.get("start") or default_start(int(o.get("years", 5))),
+                page_size=int(o.get("page_size", PAGE_SIZE)),
+                transport=self.transport, sleep=self.sleep, clock=self.clock,
+                api_key=os.environ.get(o.get("api_key_env", API_KEY_ENV)),
+                pause=pause,
+                timeout=float(o.get("timeout", TIMEOUT_SECONDS)))
 
 
 def paged_api_source(transport: Transport | None = None,
@@ -223,32 +277,45 @@ def paged_api_source(transport: Transport | None = None,
     return type("BoundPagedApiDataSource", (PagedApiDataSource,), attrs)
 
 
-def fetch(spark, regions: list[str], *, url: str, run_id: str,
-          source: type[DataSource] | None = None, **options) -> DataFrame:
-    """Run a fetch and return its request log."""
+def fetch(spark, regions: list[str], *, url: str, run_id: str, tasks: int = TASKS, page_size: int = PAGE_SIZE,
+          max_pages: int | None = None, source: type[DataSource] | None = None, **options) -> DataFrame:
+    """Run a fetch and return its request log, one row per attempt.
+
+    At most ``tasks`` tasks ask for pages at once.  The log is checkpointed,
+    so reading it again asks for nothing again.  With ``max_pages``, only so
+    many pages of each region are fetched.
+    """
+    from loadcurve.operators.fetch import integer_text
+
     spark.dataSource.register(source or PagedApiDataSource)
-    reader = (spark.read.format("paged_api").option("url", url).option("run_id", run_id)
-              .option("regions", ",".join(regions)))
-    for key, value in options.items():
-        if value is not None:
-            reader = reader.option(key, str(value))
-    return reader.load()
 
+    def read(ranges: list[PageRange]) -> DataFrame:
+        reader = spark.read.format("paged_api")
+        for key, value in {**options, "url": url, "run_id": run_id, "tasks": tasks, "page_size": page_size,
+                           "ranges": json.dumps(ranges)}.items():
+            if value is not None:
+                reader = reader.option(key, str(value))
+        return materialize(reader.load())
 
-def landed_lines(log: DataFrame, landing_root: str) -> DataFrame:
-    """The records a run kept, as landed lines (path, line_no, line).
+    first = read([(region, 0, page_size) for region in regions])
+    # One row for each region asked for.
+    found = (first.where((F.col("http_status") == 200) & (F.array_size("data") > 0))
+             .select("respondent", integer_text(F.col("api_total")).alias("total")).collect())
+    rest = remaining_pages({row.respondent: row.total for row in found}, page_size, max_pages)
+    return first.unionByName(read(rest)) if rest else first
+
+
+def kept_lines(log: DataFrame) -> DataFrame:
+    """The records a run kept, as ``(run_id, respondent, line_no, line)``.
 
-    One file per run and region, ``<root>/<run_id>/region_demand_<region>.json``;
-    records keep every key, NULL values included, in page order.  Line
+    Records keep every key, NULL values included, in page order.  Line
     numbers are the page's starting line (a running sum over the region's
     page sizes, one row per page) plus the record's place in the page, so
     no step orders a region's records in one task.
     """
-    from pyspark.sql import Window
-
     from loadcurve.operators.fetch import taken_pages
 
-    taken = taken_pages(log).withColumn("_n", F.coalesce(F.size("data"), F.lit(0)))
+    taken = taken_pages(log).withColumn("_n", F.coalesce(F.array_size("data"), F.lit(0)))
     before = Window.partitionBy("run_id", "respondent").orderBy("page_offset").rowsBetween(
         Window.unboundedPreceding, -1)
     starts = taken.withColumn("_first", F.coalesce(F.sum("_n").over(before), F.lit(0)))
@@ -257,13 +324,24 @@ def landed_lines(log: DataFrame, landing_root: str) -> DataFrame:
     # A null record is landed as a record without values.
     line = F.coalesce(F.to_json(F.col("_r"), {"ignoreNullFields": "false"}),
                       F.lit(json.dumps(dict.fromkeys(RECORD_KEYS))))
-    path = F.concat(F.lit(landing_root.rstrip("/") + "/"), F.col("run_id"),
-                    F.lit("/region_demand_"), F.col("respondent"), F.lit(".json"))
-    return records.select(path.alias("path"),
-                          (F.col("_first") + F.col("_pos") + 1).cast("long").alias("line_no"),
+    return records.select("run_id", "respondent", (F.col("_first") + F.col("_pos") + 1).cast("long").alias("line_no"),
                           line.alias("line"))
 
 
+def region_file(region: str = "respondent") -> Column:
+    """Name of the file that holds a region's records."""
+    return F.concat(F.lit("region_demand_"), F.col(region), F.lit(".json"))
+
+
+def landed_lines(log: DataFrame, landing_root: str) -> DataFrame:
+    """The records a run kept, as landed lines (path, line_no, line).
+
+    One file per run and region, ``<root>/<run_id>/region_demand_<region>.json``.
+    """
+    path = F.concat(F.lit(landing_root.rstrip("/") + "/"), F.col("run_id"), F.lit("/"), region_file())
+    return kept_lines(log).select(path.alias("path"), "line_no", "line")
+
+
 def land_records(log: DataFrame, landing_root: str, partial: bool = False) -> None:
     """Land what a fetch kept, as ``<root>/<run_id>/region_demand_<region>.json``.
 
@@ -276,10 +354,7 @@ def land_records(log: DataFrame, landing_root: str, partial: bool = False) -> No
 
     if not partial:
         log = log.join(complete_regions(log), ["run_id", "respondent"], "left_semi")
-    lines = landed_lines(log, "").select(
-        F.split("path", "/")[1].alias("run_id"), F.substring_index("path", "/", -1).alias("file"),
-        "line_no", "line")
-    _write_files(lines, landing_root)
+    _write_files(kept_lines(log).select("run_id", region_file().alias("file"), "line_no", "line"), landing_root)
     regions = F.sort_array(F.collect_list(F.struct(
         "region", "rows", "api_total", "pages", "first_period", "last_period")))
     manifest = (fetch_manifest(log).groupBy("run_id").agg(regions.alias("regions"), F.sum("rows").alias("total_rows"))
@@ -310,7 +385,7 @@ def _write_files(lines: DataFrame, root: str) -> None:
     overwrite = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
     overwrite[0] = getattr(hadoop, "Options$Rename").OVERWRITE
     for row in written:
-        target = hadoop.Path(hadoop.Path(root, row.run_id), row.file)
+        target = hadoop.Path(f"{root.rstrip('/')}/{row.run_id}/{row.file}")
         files.mkdirs(target.getParent())
         context.rename(hadoop.Path(spark._jvm.java.net.URI(row.path)), target, overwrite)
     files.delete(folder, True)

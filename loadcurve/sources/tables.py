@@ -1,17 +1,18 @@
 """Stored layers: replace a table's rows, schema and comment; read it back.
 
 Tables live in a Spark catalog database whose location is a folder on a
-shared file system.  A replacement writes the new version fully before the
-catalog points at it, which is what lets a stopped job resume at the first
-layer not yet written.
+shared file system.  Each version of a table has a folder of its own, and the
+catalog says which one counts.  A replacement writes its folder in full and
+then changes the table's location in one catalog call, so whoever reads
+meanwhile sees the old version or the new one, never a mix or no table.  That
+is also what lets a stopped job resume at the first layer not yet written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-# Endings of the names that a table's next and last version have meanwhile.
-STAGING, PREVIOUS = "__staging", "__previous"
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -24,42 +25,42 @@ def qualified(database: str, name: str) -> str:
     return f"`{database}`.`{name}`"
 
 
-def replace_table(df: DataFrame, database: str, name: str, comment: str | None = None,
-                  partition_by: list[str] | None = None) -> DataFrame:
+def _quoted(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def new_version(df: DataFrame, database: str, name: str) -> str:
+    """Write ``df`` as a version of the table that nobody reads yet; return its folder."""
+    ensure_database(df.sparkSession, database)
+    root = df.sparkSession.catalog.getDatabase(database).locationUri
+    folder = f"{root.rstrip('/')}/{name}/version-{os.urandom(8).hex()}"
+    df.write.parquet(folder)
+    return folder
+
+
+def replace_table(df: DataFrame, database: str, name: str, comment: str | None = None) -> DataFrame:
     """Replace a table's rows, schema and comment; return a scan of it.
 
-    The new version is written under another name first, so a table can be
-    replaced from a query that reads it.  The old version keeps a name of its
-    own until the new one has taken its place; see :func:`recover_table` for
-    a job that stops in between.
+    A table can be replaced from a query that reads it.  The folders of earlier versions
+    stay, so that readers who began with one can finish; remove them when
+    no such reader is left.  Only a change of the columns takes two catalog
+    calls, with no table in between.
     """
     spark = df.sparkSession
-    ensure_database(spark, database)
-    recover_table(spark, database, name)
-    target, staging, previous = (qualified(database, name + end) for end in ("", STAGING, PREVIOUS))
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    writer = df.write.format("parquet").mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(f"{database}.{name}{STAGING}")
+    folder = new_version(df, database, name)
+    target = qualified(database, name)
     if table_exists(spark, database, name):
-        spark.sql(f"ALTER TABLE {target} RENAME TO {previous}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
-    if comment:
-        escaped = comment.replace("'", "\\'")
-        spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ('comment' = '{escaped}')")
-    spark.sql(f"DROP TABLE IF EXISTS {previous}")
-    return spark.table(target)
-
-
-def recover_table(spark: SparkSession, database: str, name: str) -> None:
-    """Finish or undo a replacement that stopped between its two renames."""
-    if table_exists(spark, database, name + PREVIOUS):
-        previous = qualified(database, name + PREVIOUS)
-        if table_exists(spark, database, name):
-            spark.sql(f"DROP TABLE {previous}")
+        columns = spark.read.parquet(folder).schema.simpleString()
+        if spark.table(target).schema.simpleString() == columns:
+            spark.sql(f"ALTER TABLE {target} SET LOCATION {_quoted(folder)}")
         else:
-            spark.sql(f"ALTER TABLE {previous} RENAME TO {qualified(database, name)}")
+            spark.sql(f"DROP TABLE {target}")
+    if not table_exists(spark, database, name):
+        spark.sql(f"CREATE TABLE {target} USING parquet LOCATION {_quoted(folder)}")
+    if comment != table_comment(spark, database, name):
+        spark.sql(f"COMMENT ON TABLE {target} IS {_quoted(comment) if comment else 'NULL'}")
+    return spark.table(target)
 
 
 def table_exists(spark: SparkSession, database: str, name: str) -> bool:
@@ -67,13 +68,8 @@ def table_exists(spark: SparkSession, database: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, database: str, name: str) -> DataFrame:
-    recover_table(spark, database, name)
     return spark.table(qualified(database, name))
 
 
 def table_comment(spark: SparkSession, database: str, name: str) -> str | None:
-    rows = spark.sql(f"SHOW TBLPROPERTIES {qualified(database, name)} ('comment')").collect()
-    if not rows:
-        return None
-    value = rows[0]["value"]
-    return None if value is None or "does not have property" in value else value
+    return spark.catalog.getTable(qualified(database, name)).description

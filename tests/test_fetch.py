@@ -3,6 +3,7 @@
 import datetime as dt
 
 from loadcurve.operators import fetch
+from loadcurve.plans import reports
 
 SCHEMA = ("request_id bigint, run_id string, respondent string, page_offset bigint, "
           "page_length bigint, attempt int, requested_at timestamp, http_status int, "
@@ -53,3 +54,26 @@ def test_failures_short_pages_and_retries(spark):
     summary = {(r.region, r.http_status): r.attempts
                for r in fetch.fetch_retry_summary(log(spark)).collect()}
     assert summary[("A", 200)] == 3 and summary[("D", 500)] == 5
+
+
+def test_page_without_data_has_no_records_in_any_mode(spark):
+    rows = [(1, "f1", "A", 0, 5, 1, T, 200, "1", [rec("2025-01-01T00")]), (2, "f1", "A", 5, 5, 1, T, 200, "1", None)]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            manifest = fetch.fetch_manifest(spark.createDataFrame(rows, SCHEMA)).first()
+            assert (manifest.rows, manifest.pages, manifest.complete) == (1, 1, True)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_names_survive_landing_and_loading(spark, workdir):
+    names = ["run 1", "50% +É", "a%20b", "x=1&y"]
+    rows = [(i, name, f"R {name}", 0, 5, 1, T, 200, "1", [rec("2025-01-01T00")]) for i, name in enumerate(names)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{workdir}/fetch_pages.parquet")
+    expected = {(name, f"R {name}") for name in names}
+    landed = reports.land_fetched_pages(spark, workdir).collect()
+    assert {(r.run_id, r.region) for r in landed} == expected and {r.line_no for r in landed} == {1}
+    outcome = reports.fetch_to_bronze(spark, workdir).collect()
+    assert {(r.run_id, r.region) for r in outcome if r.matches and r.rows_bronze == 1} == expected

@@ -40,3 +40,18 @@ def test_paths_come_back_as_they_are_named(spark, workdir):
     query.awaitTermination()
     rows = bronze.read_bronze(spark, f"{workdir}-bronze").collect()
     assert {r._source_file.removeprefix("file:").replace("//", "/") for r in rows} == expected
+
+
+def test_every_file_of_a_folder_is_listed(spark, workdir):
+    texts = {"region_demand_A B.json": "{}\n{}\n", "region_demand_É+.json": "", "manifest.json": "{\n}", "50% .txt": "é\n"}
+    for name, text in texts.items():
+        write(os.path.join(workdir, "run 1"), name, text)
+    os.utime(os.path.join(workdir, "run 1", "region_demand_É+.json"), (1_700_000_000, 1_700_000_000))
+    rows = landing.folder_inventory(spark, workdir).collect()
+    found = {r.file_name: r for r in rows}
+    assert len(rows) == len(texts)
+    assert {name: (r.bytes, r.lines, r.region) for name, r in found.items()} == {
+        "region_demand_A B.json": (6, 2, "A B"), "region_demand_É+.json": (0, 0, "É+"),
+        "manifest.json": (3, 2, None), "50% .txt": (3, 1, None)}
+    for name, row in found.items():
+        assert abs(row.modified.timestamp() - os.stat(os.path.join(workdir, "run 1", name)).st_mtime) < 0.01

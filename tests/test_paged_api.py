@@ -1,8 +1,11 @@
 """The paged source against an in-process fake API (made up for the test)."""
 
+import http.client
 import os
 import sys
+import urllib.request
 
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
@@ -138,3 +141,50 @@ def test_fetched_regions_land_load_and_reconcile(spark, workdir):
     manifests = spark.read.json(os.path.join(workdir, "f1", "manifest.json"))
     assert {(r.region, r.matches) for r in fetch.reconcile_manifest(lines, manifests).collect()} == {
         ("R1", True), ("R2", True)}
+
+
+def test_pages_of_one_region_are_shared_out(spark):
+    alone = [row[:6] + row[7:9] for row in run(FakeApi(58, failures={20: [429, 500]}))[0]]
+    source = paged_api.paged_api_source(transport=FakeApi(58, failures={20: [429, 500]}), sleep=lambda s: None)
+    log = paged_api.fetch(spark, ["R1"], url="https://api.invalid/x", run_id="f1", source=source, tasks=4,
+                          start="2025-01-01T00", page_size=5, pause=0)
+    assert sorted(tuple(r)[:6] + tuple(r)[7:9] for r in log.collect()) == sorted(
+        (*row[:7], None if row[7] is None else str(row[7])) for row in alone)
+    assert fetch.fetch_manifest(log).first().complete
+    groups = paged_api.dealt(paged_api.remaining_pages({"R1": 58}, 5), 4)
+    assert groups == [[("R1", 5, 20)], [("R1", 20, 35)], [("R1", 35, 50)], [("R1", 50, None)]]
+
+
+def test_ranges_of_short_long_and_uncounted_regions():
+    assert paged_api.remaining_pages({"A": 5, "B": 0, "C": None, "D": 11}, 5) == [
+        ("C", 5, None), ("D", 5, 10), ("D", 10, None)]
+    assert paged_api.remaining_pages({"C": None, "D": 11}, 5, max_pages=1) == []
+    assert paged_api.remaining_pages({"C": None, "D": 11}, 5, max_pages=2) == [("C", 5, 10), ("D", 5, 10)]
+
+
+def test_tasks_share_one_request_limit():
+    waits = []
+    options = {"ranges": '[["A", 0, 5], ["B", 0, 5], ["C", 0, 5], ["D", 0, 5]]', "tasks": "2", "pause": "0.5", "page_size": "5",
+               "start": "2025-01-01T00"}
+    reader = paged_api.PagedApiReader(options, FakeApi(5), waits.append, None)
+    for partition in reader.partitions():
+        list(reader.read(partition))
+    assert waits == [1.0, 1.0]
+
+
+@pytest.mark.parametrize("error", [http.client.IncompleteRead(b"{"), ConnectionResetError(), TimeoutError()])
+def test_reply_that_breaks_off_counts_as_no_response(monkeypatch, error):
+    class Reply:
+        status = 200
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *_):
+            return False
+
+        def read(self):
+            raise error
+
+    monkeypatch.setattr(urllib.request, "urlopen", lambda *_, **__: Reply())
+    assert paged_api.http_transport("https://api.invalid/x", {}, 1) == (paged_api.NO_RESPONSE, None)

@@ -190,14 +190,6 @@ def test_built_tables_are_replaced(spark, odd):
     assert quarantine.count() == reports.invalid_period_rows(spark, odd).count() > 0
 
 
-def test_stopped_replacement_is_undone(spark, workdir):
-    tables.ensure_database(spark, "stopped", workdir)
-    tables.replace_table(spark.range(3), "stopped", "numbers")
-    spark.sql("ALTER TABLE stopped.numbers RENAME TO stopped.numbers__previous")
-    assert tables.read_table(spark, "stopped", "numbers").count() == 3
-    assert tables.replace_table(spark.range(5), "stopped", "numbers").count() == 5
-
-
 def test_score_reports(spark):
     scores = spark.createDataFrame(
         [("A", "a", "ma7", 3.0, 10.0, 90), ("A", "a", "yesterday", 2.0, 12.0, 90), ("B", "b", "ma7", 5.0, 7.0, 90),

@@ -25,7 +25,21 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions.expressions import utc_day
 from loadcurve.functions.jsonline import RECORD_COLUMNS, decode_json_line
-from loadcurve.operators import audit, clean, fetch, forecast, growth, quality, rollup
+from loadcurve.operators import (
+    audit,
+    clean,
+    day_ahead,
+    fetch,
+    forecast,
+    gaps,
+    growth,
+    growth_breaks,
+    quality,
+    restatement,
+    rollup,
+    thresholds,
+    trained_forecast as trained,
+)
 from loadcurve.plans import incremental, layers
 from loadcurve.session import materialize, scratch_path
 from loadcurve.sources import landing, paged_api, tables
@@ -194,6 +208,19 @@ def ingest_lag_profile(spark, tables_dir):
     return quality.ingest_lag_profile(bronze(spark, tables_dir))
 
 
+def flag_threshold_sweep(spark, tables_dir):
+    deduped = materialize(clean.dedupe_latest(clean.typed_readings(bronze(spark, tables_dir))))
+    return thresholds.flag_threshold_sweep(deduped, clean.positive_median(deduped))
+
+
+def restated_months(spark, tables_dir, cutoff: dt.datetime | None = None):
+    return restatement.restated_months(bronze(spark, tables_dir), cutoff)
+
+
+def complete_hourly_series(spark, tables_dir, max_line_hours=3):
+    return gaps.complete_hourly_series(clean.usable_readings(silver(spark, tables_dir)), max_line_hours)
+
+
 # Gold rollups and growth.
 
 def build_daily(spark, tables_dir):
@@ -270,6 +297,11 @@ def baseload_growth(spark, tables_dir, min_hours=20, as_of=None):
     return growth.baseload_growth(usable, growth.month_bounds(closed), min_hours)
 
 
+def growth_break_dates(spark, tables_dir, min_hours=20, min_days=90):
+    usable = clean.usable_readings(silver(spark, tables_dir))
+    return growth_breaks.growth_break_dates(materialize(growth_breaks.daily_growth(usable, min_hours)), min_days)
+
+
 # Forecasts.
 
 def eligible_days(spark, tables_dir):
@@ -339,6 +371,24 @@ def next_day_forecast(spark, tables_dir):
     return forecast.next_day_forecast(eligible, forecast.forecast_scores(forecast.forecast_errors(window)))
 
 
+def trained_load_forecast(spark, tables_dir):
+    """A forecast that learns from all days before the scoring window, for each row in it."""
+    return trained.trained_forecast(_eligible(spark, tables_dir)).drop(*forecast.METHODS.values())
+
+
+def trained_forecast_scores(spark, tables_dir):
+    """The trained forecast against the three naive ones, per region."""
+    return trained.trained_forecast_scores(trained.trained_forecast(_eligible(spark, tables_dir)))
+
+
+def day_ahead_forecast_score(spark, tables_dir, min_hours=forecast.MIN_HOURS):
+    """The grid operators' own forecasts against actual load and the three naive ones."""
+    b = bronze(spark, tables_dir)
+    usable = materialize(clean.usable_readings(clean.build_silver(b)))
+    predictions = forecast.lag_baselines(forecast.eligible_days(rollup.daily_rollup(usable), min_hours))
+    return day_ahead.day_ahead_forecast_score(b, usable, predictions, min_hours)
+
+
 # Landing files and the fetch log.
 
 def build_bronze(spark, tables_dir):

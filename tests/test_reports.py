@@ -2,6 +2,7 @@
 answers worked out from the bronze rows in plain Python."""
 
 import datetime as dt
+import json
 import math
 import re
 from calendar import monthrange
@@ -9,6 +10,7 @@ from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from statistics import fmean
 
+import numpy as np
 import pytest
 
 import compare
@@ -40,8 +42,9 @@ def number(text):
 
 
 class Expected:
-    def __init__(self, rows):
-        self.rows = [r for r in rows if r.type == "D"]
+    def __init__(self, rows, series="D"):
+        self.bronze = rows
+        self.rows = [r for r in rows if r.type == series]
         self.placed = [r for r in self.rows if r.respondent is not None and hour_of(r.period)]
         latest = {}
         for r in self.placed:
@@ -142,6 +145,131 @@ class Expected:
     def daily_trend(self):
         return [row[:4] for row in self.build_daily()]
 
+    def rescued_fields_by_file(self):
+        counts = Counter()
+        for r in self.bronze:
+            if r._rescued_data is not None:
+                try:
+                    fields = json.loads(r._rescued_data)
+                except ValueError:
+                    fields = None
+                counts.update((r._source_file, field) for field in (fields if isinstance(fields, dict) else ["<malformed>"]))
+        return [(*key, n) for key, n in counts.items()]
+
+    def closed_hours(self):
+        this_month = max(r._ingested_at for r in self.bronze).date().replace(day=1)
+        months = self.grouped(lambda code, name, hour: (code, hour.date().replace(day=1)))
+        return {key: values for key, values in months.items() if key[1] < this_month}
+
+    def incomplete_months(self):
+        hours, result = self.closed_hours(), []
+        for code in {code for code, _ in hours}:
+            month, last = (pick(m for c, m in hours if c == code) for pick in (min, max))
+            while month <= last:
+                days = monthrange(month.year, month.month)[1]
+                count = len(hours.get((code, month), ()))
+                if rounded(count / days / 24, 4) < 0.9:
+                    result.append((code, month, count, rounded(count / days / 24, 4)))
+                month += dt.timedelta(days=days)
+        return result
+
+    def annual_load_growth(self):
+        years, months = defaultdict(list), defaultdict(set)
+        for (code, month), values in self.closed_hours().items():
+            years[code, month.year] += values
+            months[code, month.year].add(month)
+        means = {key: fmean(values) for key, values in years.items()}
+        return [(code, year, len(months[code, year]), len(values), means[code, year],
+                 rounded(100 * (means[code, year] / means[code, year - 1] - 1), 2) if (code, year - 1) in means else None)
+                for (code, year), values in years.items()]
+
+    def flag_threshold_sweep(self):
+        result = []
+        for code, hours in self.hours().items():
+            for flag, factor in [("spike", 2.0), ("spike", 3.0), ("spike", 5.0), ("drop", 0.1), ("drop", 0.2), ("drop", 0.4)]:
+                runs, last = [], None
+                for hour in hours:
+                    value, bound = number(self.kept[code, hour].value) or 0, factor * self.medians.get(code, math.nan)
+                    if value > 0 and (value > bound if flag == "spike" else value < bound):
+                        runs = runs[:-1] + [runs[-1] + 1] if last == hour - HOUR else [*runs, 1]
+                        last = hour
+                result.append((code, flag, factor, sum(runs), runs.count(1), max(runs, default=0)))
+        return result
+
+    def restated_months(self):
+        cutoff = dt.datetime.combine(min(r._ingested_at for r in self.bronze).date() + dt.timedelta(days=1), dt.time())
+        earlier = Expected([r for r in self.bronze if r._ingested_at < cutoff])
+        old, new = ({(code, hour): value for code, _, hour, value in x.usable} for x in (earlier, self))
+        months = defaultdict(lambda: ([], [], [0, 0, 0]))
+        for key in old | new:
+            before, after, changes = months[key[0], key[1].date().replace(day=1)]
+            before += [old[key]] if key in old else []
+            after += [new[key]] if key in new else []
+            changes[0] += key not in old
+            changes[1] += key not in new
+            changes[2] += key in old and key in new and old[key] != new[key]
+        means = {key: [fmean(values) if values else None for values in found[:2]] for key, found in months.items()}
+        return [(*key, *found[2], *means[key], None if None in means[key] else 100 * (means[key][1] / means[key][0] - 1))
+                for key, found in months.items() if sum(found[2])]
+
+    def complete_hourly_series(self):
+        loads = defaultdict(dict)
+        for code, _, hour, value in self.usable:
+            loads[code][hour] = value
+        result = []
+        for code, known in loads.items():
+            hours = sorted(known)
+            result += [(code, hour, known[hour], "measured") for hour in hours]
+            for a, b in zip(hours, hours[1:]):
+                for step in range(1, (b - a) // HOUR):
+                    hour, source = a + step * HOUR, "line"
+                    load = known[a] + (known[b] - known[a]) * step / ((b - a) // HOUR)
+                    if (b - a) // HOUR > 4:
+                        near = []
+                        for week in (-168 * HOUR, 168 * HOUR):
+                            other = hour + week
+                            while hours[0] <= other <= hours[-1] and other not in known:
+                                other += week
+                            near += [known[other]] if other in known else []
+                        load, source = (fmean(near), "weeks") if near else (None, "none")
+                    result.append((code, hour, load, source))
+        return result
+
+    def growth_break_dates(self):
+        result, days = [], {key: fmean(values) for key, values in self.grouped(
+            lambda code, name, hour: (code, hour.date())).items() if len(values) >= 20}
+        year = dt.timedelta(days=364)
+        for code in {code for code, _ in days}:
+            growth = sorted((day, 100 * (load / days[code, day - year] - 1)) for (c, day), load in days.items()
+                            if c == code and (c, day - year) in days)
+            if len(growth) >= 180:
+                x = np.array([value for _, value in growth])
+                loss = [((x[:i] - x[:i].mean()) ** 2).sum() + ((x[i:] - x[i:].mean()) ** 2).sum()
+                        for i in range(90, len(x) - 89)]
+                i = 90 + int(np.argmin(loss))
+                result.append((code, growth[i][0], float(x[:i].mean()), float(x[i:].mean()),
+                               float(1 - min(loss) / ((x - x.mean()) ** 2).sum())))
+        return result
+
+    def day_ahead_forecast_score(self):
+        guesses = {key: number(r.value) for key, r in Expected(self.bronze, "DF").kept.items()}
+        both = defaultdict(list)
+        for code, _, hour, value in self.usable:
+            if 0 < (guesses.get((code, hour)) or 0) < math.inf:
+                both[code, hour.date()].append((value, guesses[code, hour]))
+        rows, errors = defaultdict(list), defaultdict(list)
+        for row in sorted(self.eligible_days(), key=lambda row: (row[0], row[2], row[1] is not None, row[1] or "")):
+            rows[row[0]].append(row)
+        for code, own in rows.items():
+            for i, row in enumerate(own):
+                pairs = both.get((code, row[2]), [])
+                if i > 6 and len(pairs) >= 20 and sum(other[2] == row[2] for other in own) == 1:
+                    actual, guess = (fmean(column) for column in zip(*pairs))
+                    naive = own[i - 1][3], own[i - 7][3], fmean(other[3] for other in own[i - 7:i])
+                    errors[code].append([abs(guess - actual) / actual, *(abs(row[3] - other) / row[3] for other in naive)])
+        means = {code: [100 * fmean(column) for column in zip(*found)] for code, found in errors.items()}
+        return [(code, len(errors[code]), *mean, mean[0] < min(mean[1:])) for code, mean in means.items()]
+
 
 @pytest.fixture(scope="module")
 def odd(data_root):

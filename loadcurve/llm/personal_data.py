@@ -18,6 +18,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -219,20 +220,47 @@ def train_judge(false_alarms: float = 0.002) -> tuple[tuple, float]:
     return model, float(np.clip(np.quantile(chances[y == 0], 1 - false_alarms), 0.5, 0.99))
 
 
+class Taken:
+    """Spans that don't overlap each other, kept in order so that a look-up takes a binary search."""
+
+    def __init__(self, spans: list[Span] = ()):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for _, start, end in sorted(spans, key=lambda span: span[1]):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def overlaps(self, span: Span) -> bool:
+        before = bisect_left(self.starts, span[2])
+        return before > 0 and self.ends[before - 1] > span[1]
+
+    def add(self, span: Span) -> None:
+        place = bisect_left(self.starts, span[1])
+        self.starts.insert(place, span[1])
+        self.ends.insert(place, span[2])
+
+
 def find_spans(texts: list[str], judge: tuple[tuple, float]) -> list[list[Span]]:
     """All spans of each text, by kind in the order of ``KINDS`` and then by place."""
     model, threshold = judge
     found = [fixed_spans(text) for text in texts]
-    proposed = [(i, span) for i, text in enumerate(texts) for span in candidates(text)
-                if not any(span[1] < end and start < span[2] for _, start, end in found[i])]
+    proposed = []
+    for i, text in enumerate(texts):
+        fixed = Taken(found[i])
+        proposed += [(i, span) for span in candidates(text) if not fixed.overlaps(span)]
     if proposed:
         chances = probability(np.array([features(texts[i], span) for i, span in proposed], float), model)
+        taken: dict[int, Taken] = {}
         chosen: dict[int, list[Span]] = {}
         for place in np.argsort(-chances, kind="stable"):
             if chances[place] <= threshold:
                 break
             i, span = proposed[place]
-            if not any(span[1] < end and start < span[2] for _, start, end in chosen.get(i, [])):
+            if not taken.setdefault(i, Taken()).overlaps(span):
+                taken[i].add(span)
                 chosen.setdefault(i, []).append(span)
         for i, spans in chosen.items():
             found[i] = found[i] + sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))

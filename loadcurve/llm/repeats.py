@@ -28,6 +28,8 @@ DEPTHS = (1, 2, 4, 8)
 BIN_BITS = 12
 # Suffixes a task may hold at once, about 30 bytes each while they are sorted.
 GROUP_SUFFIXES = 4_000_000
+# Texts, and their characters, that a task may hold at once when words are cut out.
+BUCKET_TEXTS, BUCKET_CHARACTERS = 100_000, 64 << 20
 
 
 def _bins(words: np.ndarray, depth: int, count: int) -> np.ndarray:
@@ -35,13 +37,16 @@ def _bins(words: np.ndarray, depth: int, count: int) -> np.ndarray:
     return (run_fingerprints(words, depth)[:count] >> np.uint64(64 - BIN_BITS)).astype(np.int64)
 
 
-def prefix_counts(docs: DataFrame, length: int) -> np.ndarray:
-    """Number of suffixes by prefix length and bin, over all texts: a table of fixed size."""
+def prefix_counts(docs: DataFrame, length: int) -> tuple[np.ndarray, int, int]:
+    """Number of suffixes by prefix length and bin, a table of fixed size, and of all texts and their characters."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros((len(DEPTHS), 1 << BIN_BITS), np.int64)
+        # The last row has the texts and characters.
+        totals = np.zeros((len(DEPTHS) + 1, 1 << BIN_BITS), np.int64)
         for batch in batches:
+            totals[-1, 0] += len(batch)
             for text in batch["text"]:
+                totals[-1, 1] += len(text or "")
                 words = word_fingerprints(split_words(text))
                 suffixes = len(words) - length + 1
                 if suffixes > 0:
@@ -50,11 +55,19 @@ def prefix_counts(docs: DataFrame, length: int) -> np.ndarray:
         level, place = np.nonzero(totals)
         yield pd.DataFrame({"level": level, "bin": place, "suffixes": totals[level, place]})
 
-    counts = np.zeros((len(DEPTHS), 1 << BIN_BITS), np.int64)
+    counts = np.zeros((len(DEPTHS) + 1, 1 << BIN_BITS), np.int64)
     parts = docs.select("text").mapInPandas(count, "level int, bin int, suffixes long")
     for level, place, suffixes in parts.groupBy("level", "bin").agg(F.sum("suffixes")).collect():
         counts[level, place] = suffixes
-    return counts
+    return counts[:-1], int(counts[-1, 0]), int(counts[-1, 1])
+
+
+def bucket_count(suffixes: int, texts: int, size: int, group_suffixes: int = GROUP_SUFFIXES) -> int:
+    """Buckets of texts, each small enough for a task by its suffixes, a quarter of a group, its texts and their characters.
+
+    An odd number spreads keys that are all even.
+    """
+    return max(suffixes // max(1, group_suffixes // 4), texts // BUCKET_TEXTS, size // BUCKET_CHARACTERS) + 1 | 1
 
 
 def plan_groups(counts: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -213,10 +226,8 @@ def drop_repeats(docs: DataFrame, length: int = 20, key: str = "doc_id", text: s
     as one text; rows without a key keep all words and don't count as earlier.
     """
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    counts = prefix_counts(docs, length)
-    # Buckets of texts that one task can hold, a quarter of a group each.  An
-    # odd number spreads keys that are all even.
-    buckets = int(counts[0].sum()) // max(1, group_suffixes // 4) + 1 | 1
+    counts, texts, size = prefix_counts(docs, length)
+    buckets = bucket_count(int(counts[0].sum()), texts, size, group_suffixes)
     found = _stored(repeat_starts(docs, length, plan_groups(counts, group_suffixes), buckets))
 
     def cut(texts: pd.DataFrame, repeats: pd.DataFrame) -> pd.DataFrame:

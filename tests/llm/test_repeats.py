@@ -50,3 +50,13 @@ def test_common_prefixes_are_split_further():
     group, spread = repeats.plan_groups(counts, 100)
     assert group[0, 1] == group[1, 5] == group[2, 5] == -1
     assert group[0, 0] == group[0, 2] and group[3, 5] > group[0, 0] and spread[3, 5] == 2
+
+
+def test_short_texts_spread_over_tasks(spark, monkeypatch):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "concat('only a few words ', id) AS text")
+    _, texts, size = repeats.prefix_counts(docs.selectExpr("text"), 20)
+    assert texts == 2000 and size == sum(len(f"only a few words {i}") for i in range(2000))
+    assert repeats.bucket_count(0, 10**9, 10**10) > 9000 and repeats.bucket_count(0, 10, 10**12) > 9000
+    monkeypatch.setattr(repeats, "BUCKET_TEXTS", 100)
+    cut = repeats.drop_repeats(docs)
+    assert cut.where("n_removed = 0 AND n_words = 5").count() == 2000

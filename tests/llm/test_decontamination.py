@@ -7,16 +7,20 @@ from texts import ODD, SCHEMA, rows, sentence
 from loadcurve.llm.decontamination import find_items
 
 
-def shingles(text):
+def shingles(text, length=5):
     words = [w for w in re.split(r"[\W_]+", (text or "").lower()) if w]
-    return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+    return {tuple(words[i:i + length]) for i in range(len(words) - length + 1)}
+
+
+def words_of(text):
+    return len([w for w in re.split(r"[\W_]+", text or "") if w])
 
 
 def test_items_match_brute_force(spark):
     rng = random.Random(8)
-    items = [sentence(rng, n) for n in (5, 6, 9, 17, 33, 40, 70)] + [None, "", "too short", "a " * 40]
+    items = [sentence(rng, n) for n in (5, 6, 9, 17, 33, 40, 70, 1, 2, 3, 4)] + [None, "", "too short", "a " * 40]
     texts = list(ODD)
-    for item in items[:7]:
+    for item in items[:11]:
         words = item.split()
         for lost in range(0, len(words), max(1, len(words) // 8)):
             part = words[lost // 2:len(words) - (lost - lost // 2)]
@@ -27,10 +31,11 @@ def test_items_match_brute_force(spark):
     want = {}
     for i, text in enumerate(texts):
         for j, item in enumerate(items):
-            shared, size = len(shingles(text) & shingles(item)), len(shingles(item))
+            length = max(1, min(5, words_of(item)))
+            shared, size = len(shingles(text, length) & shingles(item, length)), len(shingles(item, length))
             if size and 100 * shared >= 80 * size:
                 want[i, j] = (size, shared)
-    assert got == want and len({j for _, j in want}) >= 7
+    assert got == want and len({j for _, j in want}) >= 11
 
 
 def test_repeated_rows_and_empty_tables(spark):

@@ -73,3 +73,8 @@ def test_one_clean_text_with_a_high_score_does_not_set_the_threshold():
     model = toxicity.train([], np.empty(0))
     toxicity.calibrate(model, scores, labels, np.full(220, "en", object))
     assert 0.2 < model.by_language["en"] < 0.5 and 0.2 < model.threshold < 0.5
+
+
+def test_training_text_has_a_bounded_total():
+    assert toxicity.within_total([5, 9, 4, 1, 1], 10) == [True, False, True, True, False]
+    assert toxicity.within_total([], 10) == []

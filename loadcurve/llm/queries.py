@@ -114,9 +114,10 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         docs.select("doc_id", F.translate("text", capitals, capitals.lower()).alias("text")), length=4, percent=85)
 
 
-# Statistics that quality rules look at, with the spread that always counts as normal.
-QUALITY_FEATURES = {"log_words": 1.0, "log_word_length": 0.15, "symbol_share": 0.06, "upper_share": 0.12,
-                    "dup_line_share": 0.2, "repeat_share": 0.2}
+# Statistics that quality rules look at, with the spread that always counts as normal.  An extreme value of one
+# alone exceeds ``REJECT_DISTANCE``, but for repeated runs, which the fixed rule rejects before that.
+QUALITY_FEATURES = {"log_words": 1.0, "log_word_length": 0.15, "symbol_share": 0.05, "upper_share": 0.12,
+                    "dup_line_share": 0.18, "repeat_share": 0.18}
 REJECT_DISTANCE = 25.0
 LEAST_GROUP = 100
 

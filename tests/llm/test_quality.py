@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from texts import ODD, SCHEMA, rows, sentence
 
+from loadcurve.llm import queries
 from loadcurve.llm.outliers import robust_distance
 from loadcurve.llm.rule_ensemble import fit_rules
 from loadcurve.llm.text_statistics import with_word_counts
@@ -55,3 +56,21 @@ def test_rules_score_rows_not_seen(spark):
     assert right.agg(F.avg("right")).first()[0] > 0.97
     assert not fit_rules(x[:0], y[:0], list("abcd")).weights
     assert not fit_rules(x, np.ones(3000), list("abcd")).weights
+
+
+def test_one_extreme_statistic_rejects_a_text(spark, tmp_path):
+    rng = random.Random(11)
+    lines = [sentence(rng, 1) for _ in range(14)]
+    planted = {"length": sentence(rng, 60_000), "long words": " ".join("x" * 40 + str(i) for i in range(90)),
+               "symbols": sentence(rng, 150).replace("a", "#").replace("b", "|"), "capitals": sentence(rng, 150).upper(),
+               "lines": "\n".join(rng.choices(lines, k=260)), "runs": "again and " * 40 + sentence(rng, 30), "short": sentence(rng, 49)}
+    texts = [sentence(rng, rng.randint(60, 400)) for _ in range(300)] + list(planted.values())
+    spark.createDataFrame([(i, text, "en", "web", len(text)) for i, text in enumerate(texts)], SCHEMA).write.parquet(
+        f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in queries.quality_rules(spark, str(tmp_path)).collect()}
+    assert sum(found[i].kept for i in range(300)) >= 297
+    for i, text in enumerate(texts):
+        r = found[i]
+        assert r.base_failed == (r.n_words < 50 or 100 * r.n_repeat_words > 50 * r.n_words)
+    assert [name for i, name in enumerate(planted) if found[300 + i].kept] == []
+    assert [name for i, name in enumerate(planted) if found[300 + i].base_failed] == ["runs", "short"]

@@ -40,7 +40,7 @@ from loadcurve.operators import (
     thresholds,
     trained_forecast as trained,
 )
-from loadcurve.plans import incremental, layers
+from loadcurve.plans import gold_releases, incremental, layers
 from loadcurve.session import materialize, scratch_path
 from loadcurve.sources import landing, paged_api, tables
 from loadcurve.streaming import bronze as bronze_stream
@@ -481,6 +481,11 @@ def resume_from_bronze(spark, tables_dir):
     return layers.run_layers(spark, database, run_tag=run, bronze=b, as_of=as_of, start="auto")
 
 
+def publish_gold_releases(spark, tables_dir):
+    """The gold tables published together after each day of loads, and what each release held."""
+    return gold_releases.publish_gold_releases(bronze(spark, tables_dir), database_of(spark, tables_dir))
+
+
 def upsert_silver_hours(spark, tables_dir, cutoff: dt.datetime | None = None):
     """Silver built from the loads up to ``cutoff``, then merged one load at a time.
 

@@ -9,6 +9,7 @@ notes sit beside them and are skipped.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -105,7 +106,13 @@ def malformed_landing_lines(lines: DataFrame) -> DataFrame:
             .select("path", "line_no", "line", F.col("_d.kind").alias("reason")))
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_landing_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Like :func:`read_landing_folder`, for the files named ``paths`` only."""
+    # Signs that would stand for other names are taken as they are.
+    return read_landing_folder(spark, [re.sub(r"([\[\]{}*?\\])", r"\\\1", path) for path in paths])
+
+
+def read_landing_folder(spark: SparkSession, folder: str | list[str]) -> DataFrame:
     """Read every file under ``folder`` as (path, line_no, line).
 
     Lines are split on newline only, so a trailing carriage return stays in

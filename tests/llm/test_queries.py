@@ -6,7 +6,7 @@ from loadcurve.llm import queries
 
 PER_DOCUMENT = [queries.piece_round_trip, queries.text_token_counts, queries.byte_balanced_shards,
                 queries.similar_documents, queries.quality_rules, queries.quality_scores, queries.repeated_passages,
-                queries.personal_data_spans, queries.toxicity_scores]
+                queries.personal_data_spans, queries.toxicity_scores, queries.secret_spans]
 
 
 @pytest.fixture(scope="module")

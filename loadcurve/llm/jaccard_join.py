@@ -6,7 +6,9 @@
    chance below one in a billion.
 3. Each family gets a signature tree, searched against itself; pairs that
    the bitmaps can't rule out are compared exactly.  A family too large for
-   one task is cut into blocks, and each pair of blocks gets its own tree.
+   one task, such as a long chain of texts, is searched band by band: only
+   texts that share a band key meet.  A single key with too many texts is cut
+   into blocks, and each pair of blocks gets its own tree.
 
 Only links that join two groups leave a task, so a group of copies costs one
 link per copy and not one per pair.
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from loadcurve.llm.components import connected_components
+from loadcurve.llm.components import connected_components, join_key_facts
 from loadcurve.llm.signature_tree import SignatureTree
 from loadcurve.llm.words import scramble, shingle_set
 from loadcurve.session import materialize
@@ -65,23 +67,45 @@ def sketch(text: Column | str, length: int, percent: int) -> Column:
     return sketches(text)
 
 
-def _families(classes: DataFrame) -> DataFrame:
-    """``(node, component)``: classes joined by a chain of shared band keys."""
+def _families(classes: DataFrame, total: int) -> DataFrame:
+    """``(node, component)``: classes joined by a chain of shared band keys, of which there are ``total`` at most."""
     rows = classes.select("doc", F.explode("bands").alias("band"))
     hubs = rows.groupBy("band").agg(F.min("doc").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    return connected_components(rows.join(hubs.drop("n"), "band")
+    return connected_components(join_key_facts(rows, hubs, "band", total)
                                 .select(F.col("doc").alias("node"), F.col("hub").alias("other")))
 
 
+def _search_groups(classes: DataFrame, families: DataFrame) -> DataFrame:
+    """``(doc, family, band, blocks)``: the groups that a class is searched in.
+
+    That is its family, or each of its band keys if the family is too large
+    for a task.  Keys with the same members count once.
+    """
+    members = (classes.join(families, F.col("doc") == F.col("node"))
+               .select("doc", "n_shingles", "bands", F.col("component").alias("family")))
+    # One row for each ``BLOCK_SHINGLES`` shingles at most, which is under a MB for each TB of text.
+    large = F.broadcast(members.groupBy("family").agg(F.sum("n_shingles").alias("shingles"))
+                        .where(F.col("shingles") > BLOCK_SHINGLES).select("family"))
+    whole = members.join(large, "family", "left_anti").select(
+        "doc", "family", F.lit(0).cast("long").alias("band"), F.lit(1).alias("blocks"))
+    rows = members.join(large, "family").select("doc", "n_shingles", "family", F.explode("bands").alias("band"))
+    keys = (rows.groupBy("family", "band")
+            .agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"),
+                 F.min("doc").alias("first"), F.bit_xor(F.xxhash64("doc")).alias("digest"))
+            .where("n > 1").groupBy("family", "n", "shingles", "first", "digest").agg(F.min("band").alias("band"))
+            .select("family", "band", F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")))
+    return whole.unionByName(rows.join(keys, ["family", "band"]).select("doc", "family", "band", "blocks"))
+
+
 def _links(members: DataFrame, length: int, percent: int) -> DataFrame:
     """Links ``(node, other)`` that span each group of similar members.
 
-    ``members`` has ``doc, text, family, blocks, block``.
+    ``members`` has ``doc, text, family, band, blocks, block``.
     """
     partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = (members.withColumn("partner", partner)
              .withColumn("low", F.least("block", "partner")).withColumn("high", F.greatest("block", "partner"))
-             .select("family", "low", "high", "block", "doc", "text"))
+             .select("family", "band", "low", "high", "block", "doc", "text"))
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         sets = [shingle_set(text, length) for text in group["text"]]
@@ -92,7 +116,7 @@ def _links(members: DataFrame, length: int, percent: int) -> DataFrame:
         labels = SignatureTree([sets[i] for i in order]).link(percent, docs, side)
         return pd.DataFrame({"node": docs, "other": labels})[docs != labels]
 
-    return dealt.groupBy("family", "low", "high").applyInPandas(link, "node long, other long")
+    return dealt.groupBy("family", "band", "low", "high").applyInPandas(link, "node long, other long")
 
 
 def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80,
@@ -112,13 +136,9 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80,
     firsts = materialize(usable.groupBy("set_digest").agg(F.min("doc").alias("first_doc")))
     classes = (usable.join(firsts, (F.col("doc") == F.col("first_doc")) & (usable.set_digest == firsts.set_digest),
                            "left_semi").dropDuplicates(["doc", "set_digest"]))
-    families = materialize(_families(classes))
-    sizes = (classes.join(families, F.col("doc") == F.col("node")).groupBy("component")
-             .agg((F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")))
-    members = (docs.join(families, F.col("doc") == F.col("node"))
-               .join(sizes, "component")
-               .select("doc", "text", F.col("component").alias("family"), "blocks",
-                       F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int").alias("block")))
+    families = materialize(_families(classes, sketches.count() * band_count(percent)))
+    groups = _search_groups(classes, families)
+    members = docs.join(groups, "doc").withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
     components = connected_components(_links(members, length, percent))
     return (sketches.join(firsts, "set_digest", "left")
             .join(components, F.col("first_doc") == F.col("node"), "left")

@@ -20,11 +20,14 @@ class SignatureTree:
     def __init__(self, sets: list[np.ndarray]):
         self.sets = sets
         size = np.array([len(tokens) for tokens in sets], np.int64)
-        power = int(np.clip(np.ceil(np.log2(4 * size.max())), 8, 16))
-        maps = np.zeros((len(sets), 1 << power), bool)
+        # The mean size sets the width, so all bitmaps take a byte for each token at most, or 32 for each set.
+        power = int(np.clip(np.ceil(np.log2(4 * size.mean())), 8, 16))
+        packed = np.empty((len(sets), (1 << power) // 8), np.uint8)
         for leaf, tokens in enumerate(sets):
-            maps[leaf, (tokens & np.uint64((1 << power) - 1)).astype(np.int64)] = True
-        bits = np.packbits(maps, axis=1).view(np.uint64)
+            marks = np.zeros(1 << power, bool)
+            marks[(tokens & np.uint64((1 << power) - 1)).astype(np.int64)] = True
+            packed[leaf] = np.packbits(marks)
+        bits = packed.view(np.uint64)
         shared = size - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
         self.levels = [(bits, size, size, shared)]
         while len(self.levels[-1][0]) > 1:

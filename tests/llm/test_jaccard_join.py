@@ -67,6 +67,21 @@ def test_repeated_rows_missing_keys_and_empty_table(spark):
     assert jaccard_join.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_chained_family_is_searched_key_by_key(spark, monkeypatch):
+    # Each text shares nine tenths of its words with the next, and nothing with those further on.
+    words = [f"w{i}" for i in range(4200)]
+    docs = spark.createDataFrame([(i, " ".join(words[10 * i:10 * i + 200])) for i in range(400)], "doc_id long, text string")
+    sketches = docs.select(F.col("doc_id").alias("doc"), jaccard_join.sketch("text", 4, 85).alias("s")).select("doc", "s.*")
+    families = spark.createDataFrame([(i, 0) for i in range(400)], "node long, component long")
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 197 * 20)
+    groups = jaccard_join._search_groups(sketches, families)
+    most = groups.groupBy("doc").count().agg(F.max("count")).first()[0]
+    assert most <= jaccard_join.band_count(85)
+    assert groups.agg(F.max("blocks")).first()[0] <= 2
+    got = jaccard_join.similar_groups(docs, length=4, percent=85).select("component_id").distinct().count()
+    assert got == 1  # neighbours share 187 of 207 shingles
+
+
 def test_tree_finds_every_link():
     rng = np.random.default_rng(2)
     base = [rng.integers(0, 2 ** 63, 200, dtype=np.uint64) for _ in range(5)]
@@ -83,3 +98,10 @@ def test_components_of_paths_stars_and_loops(spark):
     got = connected_components(spark.createDataFrame(edges, "node long, other long")).collect()
     assert {r.node: r.component for r in got} == {**{i: 100 for i in range(100, 131)}, 1: 1, 5: 1, 9: 1}
     assert len(got) == 34
+
+
+def test_components_around_common_nodes(spark):
+    # 0 and 7 have far more than a thousandth of the edges each.
+    edges = [(0, i) for i in range(100, 2000)] + [(i, 7) for i in range(3000, 4500)] + [(50, 51)]
+    got = connected_components(spark.createDataFrame(edges, "node long, other long")).collect()
+    assert Counter(r.component for r in got) == {0: 1901, 7: 1501, 50: 2}

@@ -152,7 +152,7 @@ def test_merge_stopped_before_its_map_changes_nothing(spark, workdir, monkeypatc
     incremental.initial_silver(spark, dirty_day(spark).limit(0), path)
     incremental.merge_batch(spark, path, dirty_day(spark))
     before = compare.spark_rows(incremental.read_silver(spark, path))
-    monkeypatch.setattr(incremental, "NO_BUCKET", None)  # the map can't be written now
+    monkeypatch.setattr(incremental, "NO_PART", None)  # the map can't be written now
     with pytest.raises(Exception):
         incremental.merge_batch(spark, path, _late_rows(spark))
     assert compare.spark_rows(incremental.read_silver(spark, path)) == before
@@ -160,3 +160,27 @@ def test_merge_stopped_before_its_map_changes_nothing(spark, workdir, monkeypatc
     incremental.merge_batch(spark, path, _late_rows(spark))
     full = clean.build_silver(dirty_day(spark).unionByName(_late_rows(spark)))
     assert compare.spark_rows(incremental.read_silver(spark, path)) == compare.spark_rows(full)
+
+
+def test_merge_rewrites_only_touched_months_unless_a_flag_moves(spark, workdir):
+    path = os.path.join(workdir, "silver")
+    first = [reading(f"2024-{month:02d}-01T{hour:02d}", "100", region=region)
+             for month in (1, 2, 3) for hour in range(4) for region in ("R1", "R2")]
+    first.append(reading("2024-01-02T00", "290"))
+    late = [reading("2024-03-01T05", "101", loaded=T1)]
+    # These pull the median of R1 to 90, so that 290 in January becomes a spike.
+    lower = [reading(f"2024-03-{day:02d}T00", "90", loaded=T1) for day in range(2, 30)]
+    incremental.initial_silver(spark, bronze(spark, first), path, buckets=1)
+
+    def merge(rows):
+        before = incremental.stored_parts(spark, path)[1]
+        incremental.merge_batch(spark, path, bronze(spark, rows), buckets=1)
+        after = incremental.stored_parts(spark, path)[1]
+        return {part for part in after if after[part] != before.get(part)}
+
+    assert merge(late) == {"0-2024-3"}
+    assert merge(lower) == {"0-2024-1", "0-2024-3"}
+    assert merge([reading("2024-05-01T00", "95", region="R3", loaded=T1)]) == {"0-2024-5"}
+    everything = bronze(spark, first + late + lower + [reading("2024-05-01T00", "95", region="R3", loaded=T1)])
+    assert (compare.spark_rows(incremental.read_silver(spark, path))
+            == compare.spark_rows(clean.build_silver(everything)))

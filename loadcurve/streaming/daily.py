@@ -1,123 +1,45 @@
 """Streaming: keep the daily load table current as bronze rows arrive.
 
-Each micro-batch of bronze rows first updates the latest reading per region
-and hour (the winners live in the state store, see ``latest``).  The batch's
-changed winners name the regions and days it touched.  For the touched
-regions the exact positive median is recomputed from their current readings;
-a region whose median moved has all its days recomputed, since its flags may
-have changed, and other regions only the days the batch touched.  Recomputed
-days are appended to the daily change log under the batch id, with a marker
-row for a day left without any usable hour, and medians to the median log.
+Each micro-batch of bronze rows is merged into a silver table (see
+``plans.incremental``), which rewrites the months the batch touches and those
+in which a moved median changes a flag.  The days of exactly these months are
+worked out anew, and both tables switch to the new version at once.
 
-Replaying a batch after a restart rewrites that batch's folders with the
-same content, so nothing is lost or counted twice.  No watermark is used:
-a late row for any day still counts.  The logs grow with the number of
-batches; :func:`current_daily` reads the newest version of each day.
+A batch replayed after a restart gives the same tables, so nothing is lost or
+counted twice.  No watermark is used: a late row for any day still counts.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from loadcurve.functions.expressions import utc_day
-from loadcurve.operators.clean import (
-    DEMAND_SERIES,
-    flag_quality,
-    positive_median,
-    typed_readings,
-    usable_readings,
-)
+from loadcurve.operators.clean import DEMAND_SERIES, usable_readings
 from loadcurve.operators.rollup import DAILY_COLUMNS, daily_rollup
-from loadcurve.session import materialize
-from loadcurve.streaming.latest import BATCH_COLUMN, winners
+from loadcurve.plans.incremental import merge_batch
+from loadcurve.sources.parts import DEFAULT_BUCKETS, read_summary
 
-READINGS = "readings"
-MEDIANS = "medians"
 DAILY = "daily"
-GONE = "_gone"
-
-
-def _log_path(root: str, part: str, batch_id: int | None = None) -> str:
-    path = os.path.join(root, part)
-    return path if batch_id is None else os.path.join(path, f"{BATCH_COLUMN}={batch_id}")
-
-
-def _newest(log: DataFrame, key: list[str]) -> DataFrame:
-    newest = F.max(BATCH_COLUMN).over(Window.partitionBy(*key))
-    return log.withColumn("_n", newest).where(F.col(BATCH_COLUMN) == F.col("_n")).drop("_n")
+DAILY_SCHEMA = ("region_code string, region_name string, day_utc date, avg_load_mw double, "
+                "peak_load_mw double, hours_ok bigint")
 
 
-def _read_log(spark: SparkSession, root: str, part: str) -> DataFrame | None:
-    path = _log_path(root, part)
-    if not os.path.isdir(path) and not _exists(spark, path):
-        return None
-    return spark.read.parquet(path)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
-def _apply_batch(root: str):
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        changed = materialize(changed)
-        changed.write.mode("overwrite").parquet(_log_path(root, READINGS, batch_id))
-        readings = _newest(spark.read.parquet(_log_path(root, READINGS)),
-                           ["region_code", "hour_utc"]).where(
-            F.col(BATCH_COLUMN) <= batch_id).drop(BATCH_COLUMN)
-        touched = changed.select("region_code").distinct()
-        current = readings.join(touched, "region_code", "left_semi")
-        medians = materialize(positive_median(current))
-        old = _read_log(spark, root, MEDIANS)
-        if old is not None:
-            old = (_newest(old.where(F.col(BATCH_COLUMN) < batch_id), ["region_code"])
-                   .select("region_code", F.col("median_mwh").alias("_old")))
-            moved = (touched.join(medians, "region_code", "left").join(old, "region_code", "left")
-                     .where(~F.col("median_mwh").eqNullSafe(F.col("_old")))
-                     .select("region_code"))
-        else:
-            moved = touched
-        medians.write.mode("overwrite").parquet(_log_path(root, MEDIANS, batch_id))
-        days = (changed.select("region_code", utc_day("hour_utc").alias("day_utc"))
-                .unionByName(current.join(moved, "region_code", "left_semi")
-                             .select("region_code", utc_day("hour_utc").alias("day_utc")))
-                .distinct())
-        hours = (current.withColumn("day_utc", utc_day("hour_utc"))
-                 .join(days, ["region_code", "day_utc"], "left_semi").drop("day_utc"))
-        daily = daily_rollup(usable_readings(flag_quality(hours, medians)))
-        gone = (days.join(daily, ["region_code", "day_utc"], "left_anti")
-                .select("region_code", F.lit(None).cast("string").alias("region_name"),
-                        "day_utc", *(F.lit(None).cast(t).alias(c) for c, t in
-                                     (("avg_load_mw", "double"), ("peak_load_mw", "double"),
-                                      ("hours_ok", "bigint"))))
-                .withColumn(GONE, F.lit(True)))
-        out = daily.select(*DAILY_COLUMNS).withColumn(GONE, F.lit(False)).unionByName(gone)
-        out.write.mode("overwrite").parquet(_log_path(root, DAILY, batch_id))
-    return apply
+def _daily(silver: DataFrame) -> DataFrame:
+    return daily_rollup(usable_readings(silver)).select(*DAILY_COLUMNS)
 
 
 def start_daily_rollup(bronze_stream: DataFrame, root: str, checkpoint_path: str,
                        series: str = DEMAND_SERIES, available_now: bool = True) -> StreamingQuery:
-    """Start the stream keeping ``root``'s daily table current."""
-    changed = winners(typed_readings(bronze_stream, series))
-    writer = (changed.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_path)
-              .foreachBatch(_apply_batch(root)))
+    """Start the stream keeping ``root``'s silver and daily tables current."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch.sparkSession, root, batch, series, summaries={DAILY: _daily})
+
+    writer = bronze_stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(merge)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def current_daily(spark: SparkSession, root: str) -> DataFrame:
-    """The daily table: each region-day as last recomputed."""
-    log = spark.read.parquet(_log_path(root, DAILY))
-    return (_newest(log, ["region_code", "day_utc"])
-            .where(~F.col(GONE)).select(*DAILY_COLUMNS))
+    """The daily table: one row per region, name and day with a usable hour."""
+    return read_summary(spark, root, DAILY, DAILY_SCHEMA, "day_utc", DEFAULT_BUCKETS).select(*DAILY_COLUMNS)

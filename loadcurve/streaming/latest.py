@@ -1,58 +1,47 @@
 """Streaming: the latest delivered reading per region and hour.
 
-The winner of each (region, hour) is kept in Structured Streaming's state
-store as a grouped ``max`` over the delivery order, with no watermark, so a
-late or repeated row for any hour is still weighed against the stored winner
-and a row that loses never replaces it.  Each micro-batch emits the keys whose
-winner changed (update mode); ``foreachBatch`` appends them to a change log
-folder per batch id, overwriting that batch's folder if a batch is replayed
-after a restart.  :func:`current_readings` reads the keyed table back: per
-key, the row of the newest batch.
+Each micro-batch is merged into a keyed table stored by region bucket and
+month: the stored winner of an hour and the batch's rows are weighed by the
+same delivery order, so a late or repeated row never replaces a later
+delivery.  Only the months a batch touches are read and written.  The table
+is the only state, so nothing else grows with the history, and no watermark
+drops late rows.  A batch replayed after a restart changes nothing.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from loadcurve.operators.clean import DELIVERY_ORDER, DEMAND_SERIES, TYPED_COLUMNS, typed_readings
+from loadcurve.operators.clean import DEMAND_SERIES, TYPED_COLUMNS, dedupe_latest, typed_readings
+from loadcurve.session import materialize
+from loadcurve.sources.parts import DEFAULT_BUCKETS, part_names, read_parts, replace_parts, stored_parts
 
-KEY = ("region_code", "hour_utc")
-BATCH_COLUMN = "_batch_id"
+READINGS_SCHEMA = ("region_code string, region_name string, hour_utc timestamp, demand_mwh double, "
+                   "demand_raw string, units string, _source_file string, _ingested_at timestamp")
 
 
-def winners(typed: DataFrame) -> DataFrame:
-    """Group typed rows by (region, hour) keeping the delivery-order maximum.
-
-    Works on a static or a streaming DataFrame; on a stream the running
-    maximum lives in the state store.
-    """
-    carried = [c for c in TYPED_COLUMNS if c not in KEY]
-    rest = [c for c in carried if c not in DELIVERY_ORDER]
-    best = F.max(F.struct(*(F.col(c) for c in (*DELIVERY_ORDER, *rest)))).alias("_w")
-    return (typed.groupBy(*KEY).agg(best)
-            .select(*KEY, *(F.col(f"_w.{c}").alias(c) for c in carried))
-            .select(*TYPED_COLUMNS))
-
-
-def _append_batch(table_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(table_path, f"{BATCH_COLUMN}={batch_id}")
-        batch.write.mode("overwrite").parquet(target)
-    return write
+def _merge_into(path: str, series: str) -> Callable[[DataFrame, int], None]:
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        incoming = materialize(dedupe_latest(typed_readings(batch, series)))
+        touched = part_names(incoming, DEFAULT_BUCKETS)
+        if not touched:
+            return
+        newest, folders = stored_parts(batch.sparkSession, path)
+        stored = read_parts(batch.sparkSession, path, READINGS_SCHEMA, folders, touched)
+        replace_parts(dedupe_latest(stored.select(*TYPED_COLUMNS).unionByName(incoming)), path, DEFAULT_BUCKETS,
+                      newest + 1, {part: folder for part, folder in folders.items() if part not in touched})
+    return merge
 
 
 def start_latest_readings(bronze_stream: DataFrame, table_path: str, checkpoint_path: str,
                           series: str = DEMAND_SERIES, available_now: bool = True,
                           query_name: str | None = None) -> StreamingQuery:
     """Start the stream from bronze rows to the keyed latest-readings table."""
-    changed = winners(typed_readings(bronze_stream, series))
-    writer = (changed.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_path)
-              .foreachBatch(_append_batch(table_path)))
+    writer = (bronze_stream.writeStream.option("checkpointLocation", checkpoint_path)
+              .foreachBatch(_merge_into(table_path, series)))
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
@@ -61,13 +50,6 @@ def start_latest_readings(bronze_stream: DataFrame, table_path: str, checkpoint_
 
 
 def current_readings(spark: SparkSession, table_path: str) -> DataFrame:
-    """The keyed table: for each (region, hour), its row from the newest batch.
-
-    A key changes at most once per batch, so the newest batch holds exactly
-    one row per key.
-    """
-    log = spark.read.parquet(table_path)
-    newest = F.max(BATCH_COLUMN).over(Window.partitionBy(*KEY))
-    return (log.withColumn("_newest", newest)
-            .where(F.col(BATCH_COLUMN) == F.col("_newest"))
-            .select(*TYPED_COLUMNS))
+    """The keyed table: one row per region and hour."""
+    folders = stored_parts(spark, table_path)[1]
+    return read_parts(spark, table_path, READINGS_SCHEMA, folders, folders).select(*TYPED_COLUMNS)

@@ -10,7 +10,7 @@ import compare
 from builders import T0, T1, bronze, dirty_day, reading
 from loadcurve.operators import clean, rollup
 from loadcurve.plans import incremental, layers, reports
-from loadcurve.sources import landing
+from loadcurve.sources import landing, parts
 from loadcurve.streaming import bronze as bronze_stream
 from loadcurve.streaming import daily as daily_stream
 from loadcurve.streaming import latest as latest_stream
@@ -152,7 +152,7 @@ def test_merge_stopped_before_its_map_changes_nothing(spark, workdir, monkeypatc
     incremental.initial_silver(spark, dirty_day(spark).limit(0), path)
     incremental.merge_batch(spark, path, dirty_day(spark))
     before = compare.spark_rows(incremental.read_silver(spark, path))
-    monkeypatch.setattr(incremental, "NO_PART", None)  # the map can't be written now
+    monkeypatch.setattr(parts, "NO_PART", None)  # the map can't be written now
     with pytest.raises(Exception):
         incremental.merge_batch(spark, path, _late_rows(spark))
     assert compare.spark_rows(incremental.read_silver(spark, path)) == before
@@ -173,9 +173,9 @@ def test_merge_rewrites_only_touched_months_unless_a_flag_moves(spark, workdir):
     incremental.initial_silver(spark, bronze(spark, first), path, buckets=1)
 
     def merge(rows):
-        before = incremental.stored_parts(spark, path)[1]
+        before = parts.stored_parts(spark, path)[1]
         incremental.merge_batch(spark, path, bronze(spark, rows), buckets=1)
-        after = incremental.stored_parts(spark, path)[1]
+        after = parts.stored_parts(spark, path)[1]
         return {part for part in after if after[part] != before.get(part)}
 
     assert merge(late) == {"0-2024-3"}
@@ -184,3 +184,16 @@ def test_merge_rewrites_only_touched_months_unless_a_flag_moves(spark, workdir):
     everything = bronze(spark, first + late + lower + [reading("2024-05-01T00", "95", region="R3", loaded=T1)])
     assert (compare.spark_rows(incremental.read_silver(spark, path))
             == compare.spark_rows(clean.build_silver(everything)))
+
+
+def test_day_without_usable_hours_leaves_the_daily_table(spark, workdir):
+    first = [reading("2024-01-01T00", "100"), reading("2024-01-02T00", "100"), reading("2024-02-01T00", "100")]
+    late = [reading("2024-01-02T00", None, loaded=T1)]
+    stream = _stream_dir(spark, workdir, [bronze(spark, rows) for rows in (first, late)])
+    root = os.path.join(workdir, "daily")
+    assert daily_stream.current_daily(spark, root).count() == 0
+    # The second start finds nothing new and changes nothing.
+    for _ in range(2):
+        daily_stream.start_daily_rollup(stream, root, os.path.join(workdir, "ck")).awaitTermination()
+    days = sorted(str(row.day_utc) for row in daily_stream.current_daily(spark, root).collect())
+    assert days == ["2024-01-01", "2024-02-01"]

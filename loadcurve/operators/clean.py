@@ -7,11 +7,13 @@ invalid period, or no region code) are set aside.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from loadcurve.functions.expressions import parse_number, period_hour_unchecked, valid_period
-from loadcurve.session import materialize
+from loadcurve.functions.expressions import parse_number, period_hour_unchecked, utc_month, valid_period
+from loadcurve.session import materialize, store
 
 DEMAND_SERIES = "D"
 
@@ -80,17 +82,28 @@ def delivery_order(prefix: str = "") -> Column:
     return F.struct(*(F.col(prefix + c).alias(c) for c in DELIVERY_ORDER))
 
 
-def dedupe_latest(typed: DataFrame, key: str = "region_code", time: str = "hour_utc") -> DataFrame:
-    """Keep the winning delivery of each (region, hour).
+def winning_delivery(columns: Iterable[str]) -> Column:
+    """The ``columns`` of the delivery that beats the others of its hour, as a struct."""
+    rest = (c for c in columns if c not in DELIVERY_ORDER)
+    return F.struct(*(F.col(c) for c in (*DELIVERY_ORDER, *rest)))
+
+
+def by_hour(rows: DataFrame, key: str = "region_code", time: str = "hour_utc") -> GroupedData:
+    """``rows`` grouped by region and hour, also by month, which adds the column ``_month``.
 
-    Expressed as a grouped ``max`` over a struct whose leading fields are the
-    delivery order, so each task reduces its copies before the shuffle: a hot
-    hour delivered many times never gathers in one task.
+    Nearly all hours come once, so combining rows before the shuffle saves
+    nothing.  They are dealt out by region and month first and then grouped in
+    place.  A region's month fits any task, and what is worked out later by
+    region and day or month hardly needs another shuffle.
     """
+    months = rows.withColumn("_month", utc_month(time))
+    return months.repartition(key, "_month").groupBy(key, "_month", time)
+
+
+def dedupe_latest(typed: DataFrame, key: str = "region_code", time: str = "hour_utc") -> DataFrame:
+    """Keep the winning delivery of each (region, hour), as a grouped ``max`` in delivery order."""
     carried = [c for c in typed.columns if c not in (key, time)]
-    rest = [c for c in carried if c not in DELIVERY_ORDER]
-    winner = F.max(F.struct(*(F.col(c) for c in (*DELIVERY_ORDER, *rest)))).alias("_w")
-    out = typed.groupBy(key, time).agg(winner)
+    out = by_hour(typed, key, time).agg(F.max(winning_delivery(carried)).alias("_w"))
     unpacked = out.select(key, time, *(F.col(f"_w.{c}").alias(c) for c in carried))
     return unpacked.select(*typed.columns)
 
@@ -119,7 +132,8 @@ def positive_median(deduped: DataFrame, exact: bool = True, accuracy: int = 1000
     sketch brackets the median between two values a few ten-thousandths of
     the key apart; one grouped pass then counts the values below the bracket
     and each distinct value inside it (so heavy ties collapse to one row);
-    a running count over those few rows finds the median.  The grouped
+    a running count over those few rows finds the median.  Brackets, one for
+    each key, are sent to the values, which stay in place.  The grouped
     counts are written once, as they feed both the check and the pick.  A
     key whose bracket misses the median (the sketch is off its bound) is
     counted by distinct value over all its values instead; that branch is
@@ -137,7 +151,7 @@ def positive_median(deduped: DataFrame, exact: bool = True, accuracy: int = 1000
     v = F.col(value)
     lo, hi = F.col("_q")[0], F.col("_q")[1]
     side = F.when(v < lo, F.lit(-1)).when(v > hi, F.lit(1)).otherwise(F.lit(0))
-    grouped = materialize(positives.join(sketch, key)
+    grouped = materialize(positives.join(F.broadcast(sketch), key)
                           .groupBy(key, side.alias("_side"), F.when(side == 0, v).alias(value))
                           .agg(F.count(F.lit(1)).alias("_c")))
     totals = grouped.groupBy(key).agg(
@@ -174,8 +188,9 @@ def quality_flag(value: Column, median: Column, spike: float = SPIKE_FACTOR,
 def flag_quality(deduped: DataFrame, medians: DataFrame, spike: float = SPIKE_FACTOR,
                  drop: float = DROP_FACTOR, key: str = "region_code") -> DataFrame:
     """Attach each key's median (left join: a key without one keeps its rows)
-    and label every row.  Removes no rows."""
-    joined = deduped.join(medians, key, "left")
+    and label every row.  Removes no rows.  There is one median for each key,
+    so the medians go to the readings and no reading is shuffled."""
+    joined = deduped.join(F.broadcast(medians), key, "left")
     return joined.select(
         *SILVER_COLUMNS[:6],
         quality_flag(F.col("demand_mwh"), F.col("median_mwh"), spike, drop).alias("quality_flag"),
@@ -187,10 +202,10 @@ def build_silver(bronze: DataFrame, series: str = DEMAND_SERIES, spike: float =
     """Typed, deduplicated, flagged readings: one row per region and hour.
 
     The deduplicated readings feed the median passes and the flagged output,
-    so they are checkpointed once instead of being recomputed from bronze by
-    each consumer.
+    so they are stored once instead of being recomputed from bronze by each
+    consumer.
     """
-    deduped = materialize(dedupe_latest(typed_readings(bronze, series)))
+    deduped = store(dedupe_latest(typed_readings(bronze, series)))
     medians = positive_median(deduped, exact=exact_median)
     return flag_quality(deduped, medians, spike, drop)
 

@@ -154,3 +154,13 @@ def test_quality_reports_on_duplicates_and_renames(spark):
                                             quality.hourly_coverage(clean.build_silver(b))).first()
     assert (card.bronze_rows, card.silver_rows, card.duplicates_removed) == (6, 3, 3)
     assert T0 < T1
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_labelling_shuffles_no_readings(spark):
+    readings = clean.typed_readings(dirty_day(spark))
+    medians = spark.createDataFrame([("R1", 100.0)], "region_code string, median_mwh double")
+    assert "Exchange hashpartitioning" not in _plan(clean.flag_quality(readings, medians))

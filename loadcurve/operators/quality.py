@@ -15,6 +15,7 @@ from loadcurve.functions.expressions import (
     epoch_seconds,
     period_hour_unchecked,
     round_half_up,
+    utc_month,
     valid_period,
     whole_hours_between,
 )
@@ -163,12 +164,18 @@ def duplicate_deliveries(bronze: DataFrame, series: str = DEMAND_SERIES) -> Data
     """Per region: rows, distinct hours, repeated rows, exact repeats and
     hours delivered with two or more different value texts (NULL is a value).
 
-    Equal rows are counted first; hours and regions are then sums over that.
+    Rows of an hour are compared by a 64-bit hash, so little of them is
+    shuffled, and only once, by region and month.  One sort then serves both
+    the equal rows and the hours.
     """
-    per_row = _placed_rows(bronze, series).groupBy(*BRONZE_COLUMNS, "_hour").agg(
-        F.count(F.lit(1)).alias("_rows"))
+    # A hash passes over nulls, so it also takes in which columns are null.
+    nulls = F.concat(*(F.col(c).isNull().cast("string") for c in BRONZE_COLUMNS))
+    hashed = _placed_rows(bronze, series).select(
+        "respondent", "_hour", utc_month("_hour").alias("_month"), F.xxhash64(*BRONZE_COLUMNS, nulls).alias("_row"), "value")
+    per_row = (hashed.repartition("respondent", "_month").groupBy("respondent", "_month", "_hour", "_row")
+               .agg(F.count(F.lit(1)).alias("_rows"), F.max("value").alias("value")))
     differ = (F.min("value") != F.max("value")) | (F.count("value").between(1, F.count(F.lit(1)) - 1))
-    per_hour = per_row.groupBy("respondent", "_hour").agg(
+    per_hour = per_row.groupBy("respondent", "_month", "_hour").agg(
         F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
         F.coalesce(differ, F.lit(False)).alias("_conflict"))
     rows, hours = F.sum("_rows"), F.count(F.lit(1))

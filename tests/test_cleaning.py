@@ -164,3 +164,14 @@ def test_labelling_shuffles_no_readings(spark):
     readings = clean.typed_readings(dirty_day(spark))
     medians = spark.createDataFrame([("R1", 100.0)], "region_code string, median_mwh double")
     assert "Exchange hashpartitioning" not in _plan(clean.flag_quality(readings, medians))
+
+
+def test_repeats_are_counted_after_one_shuffle_of_the_rows(spark):
+    rows = [reading("2024-02-01T00", "1"), reading("2024-02-01T00", "1"), reading("2024-02-01T00", None),
+            # Equal but for which of two columns is null.
+            reading("2024-02-01T01", "5", name="x", units=None), reading("2024-02-01T01", "5", name=None, units="x"),
+            reading("2024-02-01T02", None), reading("2024-02-01T02", None)]
+    counted = quality.duplicate_deliveries(bronze(spark, rows))
+    assert [tuple(r) for r in counted.collect()] == [("R1", 7, 3, 4, 2, 1)]
+    # One exchange of the rows, and one of a few sums for each region.
+    assert _plan(quality.duplicate_deliveries(bronze(spark, rows))).count("Exchange hashpartitioning") == 2

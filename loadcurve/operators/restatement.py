@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcurve.functions.expressions import utc_day, utc_month
-from loadcurve.operators.clean import build_silver, usable_readings
+from loadcurve.operators.clean import (
+    DELIVERY_ORDER,
+    FLAG_OK,
+    by_hour,
+    positive_median,
+    quality_flag,
+    typed_readings,
+    winning_delivery,
+)
+from loadcurve.session import store
 
 
 def first_midnight_after_start(bronze: DataFrame) -> dt.datetime | None:
@@ -25,15 +34,19 @@ def restated_months(bronze: DataFrame, cutoff: dt.datetime | None = None) -> Dat
     cutoff ends the day of the first load.
     """
     cutoff = cutoff or first_midnight_after_start(bronze)
-    earlier = bronze.where(F.col("_ingested_at") < F.lit(cutoff).cast("timestamp"))
-    nothing = F.lit(None).cast("double")
-
-    def version(rows: DataFrame, before: F.Column, after: F.Column) -> DataFrame:
-        return usable_readings(build_silver(rows)).select("region_code", "hour_utc", before.alias("before"), after.alias("after"))
-
-    load, before, after = F.col("demand_mwh"), F.col("before"), F.col("after")
-    hours = (version(earlier, load, nothing).unionByName(version(bronze, nothing, load))
-             .groupBy("region_code", "hour_utc").agg(F.max("before").alias("before"), F.max("after").alias("after")))
+    readings = typed_readings(bronze).select("region_code", "hour_utc", "demand_mwh", *DELIVERY_ORDER)
+    delivery = winning_delivery(("demand_mwh",))
+    early = F.col("_ingested_at") < F.lit(cutoff).cast("timestamp")
+    # Both versions of an hour come from one pass; an hour without a reading counts as one without a value.
+    latest = store(by_hour(readings).agg(F.max(F.when(early, delivery)).alias("b"), F.max(delivery).alias("a"))
+                   .select("region_code", "hour_utc", F.col("b.demand_mwh").alias("before"), F.col("a.demand_mwh").alias("after")))
+    before, after = F.col("before"), F.col("after")
+    hours = latest
+    for version in ("before", "after"):
+        median = positive_median(latest, value=version).withColumnRenamed("median_mwh", f"{version}_median")
+        usable = quality_flag(F.col(version), F.col(f"{version}_median")) == FLAG_OK
+        hours = hours.join(F.broadcast(median), "region_code", "left").withColumn(version, F.when(usable, F.col(version)))
+    hours = hours.where(before.isNotNull() | after.isNotNull())
     months = hours.groupBy("region_code", utc_month("hour_utc").alias("month_utc")).agg(
         F.count_if(before.isNull()).alias("hours_added"), F.count_if(after.isNull()).alias("hours_removed"),
         F.count_if(before != after).alias("hours_revised"),

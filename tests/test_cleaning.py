@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import T0, T1, bronze, dirty_day, reading
-from loadcurve.operators import clean, quality, rollup
+from loadcurve.operators import clean, quality, restatement, rollup
+from loadcurve.session import store
 
 
 def _flags(silver):
@@ -175,3 +176,15 @@ def test_repeats_are_counted_after_one_shuffle_of_the_rows(spark):
     assert [tuple(r) for r in counted.collect()] == [("R1", 7, 3, 4, 2, 1)]
     # One exchange of the rows, and one of a few sums for each region.
     assert _plan(quality.duplicate_deliveries(bronze(spark, rows))).count("Exchange hashpartitioning") == 2
+
+
+def test_both_versions_of_a_month_come_from_one_pass(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(restatement, "store", lambda df: stored.append(df) or store(df))
+    rows = [reading(f"2024-02-01T{h:02}", "100") for h in range(4)] + [
+        reading("2024-02-01T00", "130", loaded=T1), reading("2024-02-01T01", "n/a", loaded=T1),
+        reading("2024-02-01T09", "90", loaded=T1), reading("2024-03-01T00", "100"), reading("2024-03-01T00", "100", loaded=T1)]
+    months = restatement.restated_months(bronze(spark, rows)).collect()
+    assert [(r.month_utc.month, r.hours_added, r.hours_removed, r.hours_revised, r.avg_load_before_mw, r.avg_load_after_mw)
+            for r in months] == [(2, 1, 1, 1, 100.0, 105.0)]
+    assert len(stored) == 1

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loadcurve.operators.clean import DEMAND_SERIES, TYPED_COLUMNS, dedupe_latest, typed_readings
-from loadcurve.session import materialize
+from loadcurve.session import store
 from loadcurve.sources.parts import DEFAULT_BUCKETS, part_names, read_parts, replace_parts, stored_parts
 
 READINGS_SCHEMA = ("region_code string, region_name string, hour_utc timestamp, demand_mwh double, "
@@ -25,13 +25,16 @@ READINGS_SCHEMA = ("region_code string, region_name string, hour_utc timestamp,
 
 def _merge_into(path: str, series: str) -> Callable[[DataFrame, int], None]:
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = materialize(dedupe_latest(typed_readings(batch, series)))
+        incoming = store(dedupe_latest(typed_readings(batch, series)))
         touched = part_names(incoming, DEFAULT_BUCKETS)
         if not touched:
             return
         newest, folders = stored_parts(batch.sparkSession, path)
-        stored = read_parts(batch.sparkSession, path, READINGS_SCHEMA, folders, touched)
-        replace_parts(dedupe_latest(stored.select(*TYPED_COLUMNS).unionByName(incoming)), path, DEFAULT_BUCKETS,
+        latest = incoming
+        if touched & folders.keys():
+            stored = read_parts(batch.sparkSession, path, READINGS_SCHEMA, folders, touched)
+            latest = dedupe_latest(stored.select(*TYPED_COLUMNS).unionByName(incoming))
+        replace_parts(latest, path, DEFAULT_BUCKETS,
                       newest + 1, {part: folder for part, folder in folders.items() if part not in touched})
     return merge
 

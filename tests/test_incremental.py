@@ -197,3 +197,14 @@ def test_day_without_usable_hours_leaves_the_daily_table(spark, workdir):
         daily_stream.start_daily_rollup(stream, root, os.path.join(workdir, "ck")).awaitTermination()
     days = sorted(str(row.day_utc) for row in daily_stream.current_daily(spark, root).collect())
     assert days == ["2024-01-01", "2024-02-01"]
+
+
+def test_a_merge_runs_few_jobs(spark, workdir):
+    path, group = os.path.join(workdir, "silver"), "merge-of-late-rows"
+    incremental.initial_silver(spark, dirty_day(spark), path)
+    spark.sparkContext.setJobGroup(group, "a small merge")
+    try:
+        incremental.merge_batch(spark, path, _late_rows(spark))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) <= 20

@@ -38,6 +38,9 @@ TYPED_COLUMNS = ("region_code", "region_name", "hour_utc", "demand_mwh", "demand
 SILVER_COLUMNS = ("region_code", "region_name", "hour_utc", "demand_mwh", "demand_raw",
                   "units", "quality_flag", "_source_file", "_ingested_at")
 
+# What rollups, forecasts and counts read of silver: all but a delivery's own texts.
+READING_COLUMNS = ("region_code", "region_name", "hour_utc", "demand_mwh", "quality_flag")
+
 
 def series_rows(bronze: DataFrame, series: str = DEMAND_SERIES) -> DataFrame:
     """Bronze rows of one series type, compared exactly."""
@@ -210,23 +213,26 @@ def flag_quality(deduped: DataFrame, medians: DataFrame, spike: float = SPIKE_FA
                  drop: float = DROP_FACTOR, key: str = "region_code") -> DataFrame:
     """Attach each key's median (left join: a key without one keeps its rows)
     and label every row.  Removes no rows.  There is one median for each key,
-    so the medians go to the readings and no reading is shuffled."""
+    so the medians go to the readings and no reading is shuffled.  Columns
+    of silver that ``deduped`` lacks are left out."""
     joined = deduped.join(F.broadcast(medians), key, "left")
-    return joined.select(
-        *SILVER_COLUMNS[:6],
-        quality_flag(F.col("demand_mwh"), F.col("median_mwh"), spike, drop).alias("quality_flag"),
-        *SILVER_COLUMNS[7:])
+    flag = quality_flag(F.col("demand_mwh"), F.col("median_mwh"), spike, drop)
+    return joined.withColumn("quality_flag", flag).select(
+        *(c for c in SILVER_COLUMNS if c == "quality_flag" or c in deduped.columns))
 
 
 def build_silver(bronze: DataFrame, series: str = DEMAND_SERIES, spike: float = SPIKE_FACTOR,
-                 drop: float = DROP_FACTOR, exact_median: bool = True) -> DataFrame:
+                 drop: float = DROP_FACTOR, exact_median: bool = True,
+                 columns: Iterable[str] = SILVER_COLUMNS) -> DataFrame:
     """Typed, deduplicated, flagged readings: one row per region and hour.
 
     The deduplicated readings feed the median passes and the flagged output,
     so they are stored once instead of being recomputed from bronze by each
-    consumer.
+    consumer.  Only ``columns`` are stored and returned; they include the
+    region, the value and the flag.
     """
-    deduped = store(dedupe_latest(typed_readings(bronze, series)))
+    kept = [c for c in TYPED_COLUMNS if c in set(columns)]
+    deduped = store(dedupe_latest(typed_readings(bronze, series)).select(*kept))
     medians = positive_median(deduped, exact=exact_median)
     return flag_quality(deduped, medians, spike, drop)
 

@@ -93,12 +93,17 @@ def silver(spark, tables_dir):
     return clean.build_silver(bronze(spark, tables_dir))
 
 
+def readings(spark, tables_dir):
+    """Silver without the texts of the deliveries, which most reports don't read."""
+    return clean.build_silver(bronze(spark, tables_dir), columns=clean.READING_COLUMNS)
+
+
 def _daily(spark, tables_dir):
-    return rollup.daily_rollup(clean.usable_readings(silver(spark, tables_dir)))
+    return rollup.daily_rollup(clean.usable_readings(readings(spark, tables_dir)))
 
 
 def _monthly(spark, tables_dir):
-    return rollup.monthly_rollup(clean.usable_readings(silver(spark, tables_dir)))
+    return rollup.monthly_rollup(clean.usable_readings(readings(spark, tables_dir)))
 
 
 def _closed(spark, tables_dir, as_of=None):
@@ -171,7 +176,7 @@ def cleaning_audit(spark, tables_dir):
 
 
 def flag_counts(spark, tables_dir):
-    return quality.flag_counts(silver(spark, tables_dir))
+    return quality.flag_counts(readings(spark, tables_dir))
 
 
 def flagged_sample(spark, tables_dir):
@@ -179,11 +184,11 @@ def flagged_sample(spark, tables_dir):
 
 
 def build_coverage(spark, tables_dir):
-    return _stored(quality.hourly_coverage(silver(spark, tables_dir)), tables_dir, "coverage")
+    return _stored(quality.hourly_coverage(readings(spark, tables_dir)), tables_dir, "coverage")
 
 
 def coverage_report(spark, tables_dir):
-    return quality.coverage_report(quality.hourly_coverage(silver(spark, tables_dir)))
+    return quality.coverage_report(quality.hourly_coverage(readings(spark, tables_dir)))
 
 
 def missing_hour_ranges(spark, tables_dir):
@@ -218,7 +223,7 @@ def restated_months(spark, tables_dir, cutoff: dt.datetime | None = None):
 
 
 def complete_hourly_series(spark, tables_dir, max_line_hours=3):
-    return gaps.complete_hourly_series(clean.usable_readings(silver(spark, tables_dir)), max_line_hours)
+    return gaps.complete_hourly_series(clean.usable_readings(readings(spark, tables_dir)), max_line_hours)
 
 
 # Gold rollups and growth.
@@ -278,7 +283,7 @@ def load_factor_by_month(spark, tables_dir):
 
 
 def weekday_weekend_load(spark, tables_dir):
-    return rollup.weekday_weekend_load(clean.usable_readings(silver(spark, tables_dir)))
+    return rollup.weekday_weekend_load(clean.usable_readings(readings(spark, tables_dir)))
 
 
 def annual_load_growth(spark, tables_dir):
@@ -286,19 +291,19 @@ def annual_load_growth(spark, tables_dir):
 
 
 def hour_of_day_profile(spark, tables_dir):
-    return rollup.hour_of_day_profile(clean.usable_readings(silver(spark, tables_dir)))
+    return rollup.hour_of_day_profile(clean.usable_readings(readings(spark, tables_dir)))
 
 
 def baseload_growth(spark, tables_dir, min_hours=20, as_of=None):
     """Whether each region's daily floor grows faster than its peak."""
     b = bronze(spark, tables_dir)
-    usable = clean.usable_readings(clean.build_silver(b))
+    usable = clean.usable_readings(clean.build_silver(b, columns=clean.READING_COLUMNS))
     closed = growth.closed_months(rollup.monthly_rollup(usable), as_of or latest_load_date(b))
     return growth.baseload_growth(usable, growth.month_bounds(closed), min_hours)
 
 
 def growth_break_dates(spark, tables_dir, min_hours=20, min_days=90):
-    usable = clean.usable_readings(silver(spark, tables_dir))
+    usable = clean.usable_readings(readings(spark, tables_dir))
     return growth_breaks.growth_break_dates(materialize(growth_breaks.daily_growth(usable, min_hours)), min_days)
 
 

@@ -188,3 +188,12 @@ def test_both_versions_of_a_month_come_from_one_pass(spark, monkeypatch):
     assert [(r.month_utc.month, r.hours_added, r.hours_removed, r.hours_revised, r.avg_load_before_mw, r.avg_load_after_mw)
             for r in months] == [(2, 1, 1, 1, 100.0, 105.0)]
     assert len(stored) == 1
+
+
+def test_silver_stores_only_the_columns_asked_for(spark):
+    b = dirty_day(spark)
+    narrow = clean.build_silver(b, columns=clean.READING_COLUMNS)
+    whole = clean.build_silver(b).select(*clean.READING_COLUMNS)
+    assert sorted(map(repr, narrow.collect())) == sorted(map(repr, whole.collect()))
+    stored = {c for f in narrow.inputFiles() for c in spark.read.parquet(f).columns}
+    assert stored == set(clean.READING_COLUMNS) - {"quality_flag"}
